@@ -2,13 +2,18 @@
 
 Both parsers are pure column expressions, so a feed is parsed in the same
 whole-stage-generated pass that reads it, and the same expression serves
-batch and streaming plans. Each returns a struct with the typed fields and a
-``valid`` flag; callers keep valid rows, quarantine the rest, or fail.
+batch and streaming plans.
 
-Integer fields must be an optional sign and ASCII digits with nothing else;
-Spark's own cast would also accept surrounding spaces, so every integer is
-checked against ``SIGNED_DIGITS`` before it is cast. ``try_cast`` turns
-out-of-range numbers into null, which marks the field as bad.
+A line's shape is checked with one anchored regular expression over the
+whole line; the fields are then cut with ``split`` and cast. That is several
+times cheaper than checking each field with its own expression, and it lets
+a filter on validity stay cheap when the optimizer copies it next to the
+projection of the fields. Range checks (32 or 64 bits) are left to
+``try_cast``, which turns an out-of-range number into null.
+
+Integer fields are an optional sign and ASCII digits with nothing else;
+Spark's own cast would also accept surrounding spaces, which the shape
+expressions rule out.
 """
 
 from __future__ import annotations
@@ -19,57 +24,94 @@ from pyspark.sql import functions as F
 # An optional sign and ASCII digits, nothing else (\z: no trailing newline).
 SIGNED_DIGITS = r"\A[+-]?[0-9]+\z"
 # A decimal number with optional sign, point and exponent, or NaN / Infinity.
-DECIMAL_NUMBER = r"\A[+-]?(NaN|Infinity|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)\z"
-# Leading or trailing characters up to U+0020, stripped from a reading value.
-EDGE_BLANKS = r"\A[\x00-\x20]+|[\x00-\x20]+\z"
+DECIMAL_NUMBER = r"[+-]?(NaN|Infinity|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)"
+# Characters up to U+0020, stripped from both ends of a reading value.
+BLANKS = "".join(chr(c) for c in range(0x21))
+
+# store,amount[,anything]: the amount is signed ASCII digits.
+SALE_LINE = r"(?s)\A[^,]*,[+-]?[0-9]+(,.*)?\z"
+# sensor,seconds,value[,anything]: seconds are signed ASCII digits; the value
+# is a decimal number, NaN or Infinity, with blanks allowed around it.
+READING_LINE = (r"(?s)\A[^,]*,[+-]?[0-9]+,[\x00-\x20]*" + DECIMAL_NUMBER
+                + r"[\x00-\x20]*(,.*)?\z")
 
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _int_field(text: Column, spark_type: str) -> Column:
-    return F.when(text.rlike(SIGNED_DIGITS), text.try_cast(spark_type))
+def _parts(line: Column | str) -> Column:
+    return F.split(_col(line), ",", -1)
+
+
+# -- sales ------------------------------------------------------------------
+
+def sale_store(line: Column | str) -> Column:
+    return F.get(_parts(line), 0)
+
+
+def sale_amount(line: Column | str) -> Column:
+    """The amount of a well-shaped line (null when out of 32-bit range)."""
+    return F.get(_parts(line), 1).try_cast("int")
+
+
+def sale_seq(line: Column | str) -> Column:
+    """The sequence number, or null when the third field is absent or not a
+    64-bit integer."""
+    field = F.get(_parts(line), 2)
+    return F.when(field.rlike(SIGNED_DIGITS), field.try_cast("bigint"))
+
+
+def sale_is_valid(line: Column | str) -> Column:
+    """True when the line is ``store,amount[,...]`` with a 32-bit amount."""
+    line = _col(line)
+    return F.coalesce(line.rlike(SALE_LINE) & sale_amount(line).isNotNull(), F.lit(False))
 
 
 def parse_sale(line: Column | str) -> Column:
-    """Parse ``store,amount[,seq[,...]]``.
-
-    Returns ``struct<store string, amount int, seq bigint, valid boolean>``.
-    A line is valid when its second field is a 32-bit integer; the third
-    field is the sale's sequence number when it is a 64-bit integer, else
-    null. Further fields are ignored.
-    """
-    parts = F.split(_col(line), ",", -1)
-    store = F.get(parts, 0)
-    amount = _int_field(F.get(parts, 1), "int")
-    seq = _int_field(F.get(parts, 2), "bigint")
+    """``struct<store string, amount int, seq bigint, valid boolean>``; the
+    typed fields are null on invalid lines."""
+    valid = sale_is_valid(line)
     return F.struct(
-        store.alias("store"),
-        amount.alias("amount"),
-        seq.alias("seq"),
-        amount.isNotNull().alias("valid"),
+        F.when(valid, sale_store(line)).alias("store"),
+        F.when(valid, sale_amount(line)).alias("amount"),
+        F.when(valid, sale_seq(line)).alias("seq"),
+        valid.alias("valid"),
     )
 
 
+# -- readings ---------------------------------------------------------------
+
+def reading_sensor(line: Column | str) -> Column:
+    return F.get(_parts(line), 0)
+
+
+def reading_seconds(line: Column | str) -> Column:
+    """Epoch seconds of a well-shaped line (null when out of 64-bit range)."""
+    return F.get(_parts(line), 1).try_cast("bigint")
+
+
+def reading_value(line: Column | str) -> Column:
+    """The value of a well-shaped line, stripped of blanks at both ends."""
+    return F.trim(F.get(_parts(line), 2), F.lit(BLANKS)).try_cast("double")
+
+
+def reading_is_valid(line: Column | str) -> Column:
+    """True when the line is ``sensor,seconds,value[,...]`` with 64-bit
+    seconds and a decimal, NaN or Infinity value."""
+    line = _col(line)
+    return F.coalesce(
+        line.rlike(READING_LINE) & reading_seconds(line).isNotNull() & reading_value(line).isNotNull(),
+        F.lit(False))
+
+
 def parse_reading(line: Column | str) -> Column:
-    """Parse ``sensor_id,epoch_seconds,value[,...]``.
-
-    Returns ``struct<sensor_id string, ts_s bigint, value double,
-    valid boolean>``. The id is kept exactly as written; seconds must be a
-    64-bit integer; the value, stripped of characters up to U+0020 at both
-    ends, must be a decimal number, NaN or Infinity.
-    """
-    parts = F.split(_col(line), ",", -1)
-    sensor_id = F.get(parts, 0)
-    ts_s = _int_field(F.get(parts, 1), "bigint")
-    raw_value = F.get(parts, 2)
-    stripped = F.regexp_replace(raw_value, EDGE_BLANKS, "")
-    value = F.when(stripped.rlike(DECIMAL_NUMBER), stripped.try_cast("double"))
-    valid = ts_s.isNotNull() & value.isNotNull() & (raw_value != F.lit(""))
+    """``struct<sensor_id string, ts_s bigint, value double, valid boolean>``;
+    the typed fields are null on invalid lines."""
+    valid = reading_is_valid(line)
     return F.struct(
-        sensor_id.alias("sensor_id"),
-        ts_s.alias("ts_s"),
-        value.alias("value"),
-        F.coalesce(valid, F.lit(False)).alias("valid"),
+        F.when(valid, reading_sensor(line)).alias("sensor_id"),
+        F.when(valid, reading_seconds(line)).alias("ts_s"),
+        F.when(valid, reading_value(line)).alias("value"),
+        valid.alias("valid"),
     )

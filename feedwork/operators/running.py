@@ -12,8 +12,11 @@ of the leading order column and the aggregate is computed in two phases:
    partitioned by key *and* bucket, so a hot key is spread over many tasks;
 4. join the prefix back on ``(key, bucket)`` and combine.
 
-The data is shuffled once (step 3); the join either reuses that
-partitioning or, when AQE measures the bucket table as small, broadcasts it.
+The data is shuffled once (step 3). The bucket totals are aggregated from
+the windowed rows, which already sit in their (key, bucket) partitions, so
+that aggregate adds no exchange and both sides of the final join read the
+same shuffle; the join either reuses that partitioning or, when AQE
+measures the bucket table as small, broadcasts it.
 Buckets are derived from the data (min, max and count of the leading order
 column, one cheap aggregate), aiming at ``rows_per_bucket`` rows each.
 The result does not depend on the bucket width.
@@ -97,7 +100,14 @@ def running_aggregate(df: DataFrame, value: Column | str, *, order_by: list[Colu
     keys = list(partition_by)
     data = df.withColumn(_B, bucket).withColumn(_V, _col(value))
 
-    totals = data.groupBy(*keys, _B).agg(agg(_V).alias(_T))
+    last = 0 if include_current else -1
+    within = Window.partitionBy(*keys, _B).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, last)
+    inner = data.withColumn(_I, agg(_V).over(within))
+
+    # Bucket totals come from the windowed rows, which are already
+    # partitioned by (key, bucket): the aggregate needs no new exchange, and
+    # both branches read the same shuffle, so the input is scanned once.
+    totals = inner.groupBy(*keys, _B).agg(agg(_V).alias(_T))
     before = Window.partitionBy(*keys).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
     key_aliases = [f"__key{i}" for i in range(len(keys))]
     prefix = totals.select(
@@ -105,10 +115,6 @@ def running_aggregate(df: DataFrame, value: Column | str, *, order_by: list[Colu
         F.col(_B).alias(_B + "_p"),
         agg(_T).over(before).alias(_P))
 
-    last = 0 if include_current else -1
-    within = Window.partitionBy(*keys, _B).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, last)
-    inner = data.withColumn(_I, agg(_V).over(within))
-
     cond = [F.col(k) == F.col(a) for k, a in zip(keys, key_aliases)] + [F.col(_B) == F.col(_B + "_p")]
     joined = inner.join(prefix, on=cond, how="inner")
     return (joined.withColumn(out, combine(F.col(_P), F.col(_I)))

@@ -15,7 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedwork.functions.checks import fail_unless
-from feedwork.functions.lines import parse_reading
+from feedwork.functions.lines import (
+    parse_reading,
+    reading_is_valid,
+    reading_seconds,
+    reading_sensor,
+    reading_value,
+)
 from feedwork.operators.running import DEFAULT_ROWS_PER_BUCKET, range_buckets, running_aggregate
 from feedwork.operators.windows import late_flag, tumbling_min, window_start, with_prior_max
 from feedwork.session import new_run_dir
@@ -30,17 +36,21 @@ def parsed_readings(feed: DataFrame) -> DataFrame:
     return feed.withColumn("reading", parse_reading("line"))
 
 
+def reading_columns(line: str = "line") -> list:
+    """Typed ``sensor_id, ts_s, value`` of a valid line."""
+    return [reading_sensor(line).alias("sensor_id"), reading_seconds(line).alias("ts_s"),
+            reading_value(line).alias("value")]
+
+
 def valid_readings(feed: DataFrame) -> DataFrame:
     """Typed readings of the valid lines, with the feed's own columns."""
-    return (parsed_readings(feed).where(F.col("reading.valid"))
-            .select("line_id", "received_at", "source_file",
-                    "reading.sensor_id", "reading.ts_s", "reading.value"))
+    return feed.where(reading_is_valid("line")).select(
+        "line_id", "received_at", "source_file", *reading_columns())
 
 
 def bad_readings(feed: DataFrame) -> DataFrame:
     """``line_id, source_file, line`` of every line that does not parse."""
-    return (parsed_readings(feed).where(~F.col("reading.valid"))
-            .select("line_id", "source_file", "line"))
+    return feed.where(~reading_is_valid("line")).select("line_id", "source_file", "line")
 
 
 def arrival_bucket(readings: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET):
@@ -53,11 +63,15 @@ ARRIVAL_ORDER = ["received_at", "line_id"]
 
 
 def with_late_flag(readings: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-                   carried_max_ts: int | None = None) -> DataFrame:
+                   carried_max_ts: int | None = None, sizing: DataFrame | None = None) -> DataFrame:
     """Add ``prior_max_ts`` (largest ``ts_s`` of earlier lines in arrival
-    order, including ``carried_max_ts`` from before these rows) and ``late``."""
-    flagged = with_prior_max(readings, ts="ts_s", order_by=ARRIVAL_ORDER,
-                             bucket=arrival_bucket(readings, rows_per_bucket))
+    order, including ``carried_max_ts`` from before these rows) and ``late``.
+
+    Buckets are sized on ``sizing`` (any superset of the rows with a
+    ``received_at`` column, such as the unparsed feed), defaulting to the
+    readings themselves."""
+    bucket = arrival_bucket(sizing if sizing is not None else readings, rows_per_bucket)
+    flagged = with_prior_max(readings, ts="ts_s", order_by=ARRIVAL_ORDER, bucket=bucket)
     if carried_max_ts is not None:
         flagged = flagged.withColumn(
             "prior_max_ts", F.greatest(F.col("prior_max_ts"), F.lit(carried_max_ts).cast("bigint")))
@@ -108,10 +122,10 @@ def sensor_event_time(spark: SparkSession, tables_dir: str,
                       rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """Each valid reading with its event time and the watermark in force
     after it arrives (largest event time so far minus 1 s), in ms."""
-    readings = valid_readings(read_table(spark, tables_dir, FEED)).withColumn(
-        "event_ms", F.col("ts_s") * F.lit(1000))
+    feed = read_table(spark, tables_dir, FEED)
+    readings = valid_readings(feed).withColumn("event_ms", F.col("ts_s") * F.lit(1000))
     running = running_aggregate(readings, "event_ms", order_by=ARRIVAL_ORDER,
-                                bucket=arrival_bucket(readings, rows_per_bucket),
+                                bucket=arrival_bucket(feed, rows_per_bucket),
                                 how="max", out="max_event_ms")
     return running.select("line_id", "sensor_id", "event_ms",
                           (F.col("max_event_ms") - F.lit(1000)).alias("watermark_ms"))
@@ -125,8 +139,8 @@ def sensor_window_min_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sensor_late_lines(spark: SparkSession, tables_dir: str,
                       rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """Valid lines that the streaming window minimum drops as late."""
-    readings = valid_readings(read_table(spark, tables_dir, FEED))
-    flagged = with_late_flag(readings, rows_per_bucket)
+    feed = read_table(spark, tables_dir, FEED)
+    flagged = with_late_flag(valid_readings(feed), rows_per_bucket, sizing=feed)
     return flagged.where("late").select(
         "line_id", "sensor_id", "ts_s", window_start("ts_s").alias("window_start"))
 
@@ -142,8 +156,8 @@ def sensor_window_min_on_time(spark: SparkSession, tables_dir: str,
                               rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """The window minimum over lines that are not late, as a batch: the
     final result of the streaming job with open windows included."""
-    readings = valid_readings(read_table(spark, tables_dir, FEED))
-    on_time = with_late_flag(readings, rows_per_bucket).where(~F.col("late"))
+    feed = read_table(spark, tables_dir, FEED)
+    on_time = with_late_flag(valid_readings(feed), rows_per_bucket, sizing=feed).where(~F.col("late"))
     return tumbling_min(on_time)
 
 
@@ -160,10 +174,10 @@ def sensor_dedup_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sensor_file_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per landing file: lines that arrived and how many were bad."""
-    feed = parsed_readings(read_table(spark, tables_dir, FEED))
+    feed = read_table(spark, tables_dir, FEED)
     return feed.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("lines"),
-        F.sum((~F.col("reading.valid")).cast("long")).alias("bad_lines"))
+        F.sum((~reading_is_valid("line")).cast("long")).alias("bad_lines"))
 
 
 # --------------------------------------------------------------------------

@@ -33,7 +33,8 @@ from feedwork.operators.windows import (
     window_partials,
     window_start,
 )
-from feedwork.plans.sensors import bad_readings, valid_readings, with_late_flag
+from feedwork.functions.lines import reading_is_valid
+from feedwork.plans.sensors import bad_readings, reading_columns, valid_readings, with_late_flag
 from feedwork.sinks.labelled import write_stream
 from feedwork.streaming.batches import BatchTables, await_done, run_each_batch
 
@@ -55,14 +56,19 @@ class ExactWindowMin:
         self.close_after = WINDOW_SECONDS + WATERMARK_DELAY_SECONDS
 
     def __call__(self, batch_df: DataFrame, batch_id: int) -> None:
-        feed = batch_df.persist(StorageLevel.MEMORY_AND_DISK)
+        # A micro-batch is bounded by the trigger, so it is parsed once and
+        # kept (memory, spilling to disk) for the several passes below.
+        parsed = batch_df.withColumn("valid", reading_is_valid("line")).persist(StorageLevel.MEMORY_AND_DISK)
+        flagged = None
         try:
-            self.tables.write(bad_readings(feed), "quarantine", batch_id)
-            readings = valid_readings(feed)
+            self.tables.write(parsed.where(~F.col("valid")).select("line_id", "source_file", "line"),
+                              "quarantine", batch_id)
+            readings = parsed.where(F.col("valid")).select("line_id", "received_at", *reading_columns())
             prev = self.tables.read_batch("state", batch_id - 1, STATE_SCHEMA)
             carried = prev.where(F.col("kind") == "watermark").agg(F.max("max_ts")).first()[0]
 
-            flagged = with_late_flag(readings, self.rows_per_bucket, carried)
+            flagged = with_late_flag(readings, self.rows_per_bucket, carried).persist(
+                StorageLevel.MEMORY_AND_DISK)
             self.tables.write(flagged.where("late").select(
                 "line_id", "sensor_id", "ts_s", window_start("ts_s").alias("window_start")), "late", batch_id)
 
@@ -73,7 +79,7 @@ class ExactWindowMin:
                       .groupBy("sensor_id", "window_start")
                       .agg(F.min("min_value").alias("min_value"), F.max("has_nan").alias("has_nan")))
 
-            batch_max = readings.agg(F.max("ts_s")).first()[0]
+            batch_max = flagged.agg(F.max("ts_s")).first()[0]
             highs = [v for v in (carried, batch_max) if v is not None]
             new_max = max(highs) if highs else None
             if new_max is None:
@@ -90,7 +96,9 @@ class ExactWindowMin:
             self.tables.write(still_open.unionByName(mark), "state", batch_id)
             merged.unpersist()
         finally:
-            feed.unpersist()
+            if flagged is not None:
+                flagged.unpersist()
+            parsed.unpersist()
 
     def closed_windows(self) -> DataFrame:
         return self.tables.read_all("windows", WINDOW_SCHEMA)
