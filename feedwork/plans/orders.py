@@ -232,9 +232,10 @@ def record_columns_with_updated_at() -> list:
 
 
 def order_extract_incremental(spark: SparkSession, tables_dir: str, target_dir: str | None = None,
-                              runs: int = 2) -> DataFrame:
+                              runs: int = 1) -> DataFrame:
     """Run the incremental extract ``runs`` times against the order table
-    (later runs find nothing new and change nothing) and return the target."""
+    (a run after the first finds nothing new and changes nothing) and return
+    the target. Pass the same ``target_dir`` on later calls to continue."""
     target = target_dir or new_run_dir(spark, "order_extract_incremental")
     loader = IncrementalOrderLoad(spark, target)
     source = orders_source(spark, tables_dir)

@@ -22,6 +22,7 @@ from feedwork.functions.lines import (
     reading_sensor,
     reading_value,
 )
+from feedwork.operators.reshape import key_value
 from feedwork.operators.running import DEFAULT_ROWS_PER_BUCKET, range_buckets, running_aggregate
 from feedwork.operators.windows import late_flag, tumbling_min, window_start, with_prior_max
 from feedwork.session import new_run_dir
@@ -115,7 +116,7 @@ def parse_readings_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sensor_key_value(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid readings as ``line_id, key = sensor_id, value``."""
     readings = valid_readings(read_table(spark, tables_dir, FEED))
-    return readings.select("line_id", F.col("sensor_id").alias("key"), "value")
+    return key_value(readings, "sensor_id", "value", keep=["line_id"])
 
 
 def sensor_event_time(spark: SparkSession, tables_dir: str,

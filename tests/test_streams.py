@@ -145,3 +145,26 @@ def test_tagged_streams(spark, scratch):
     assert sorted(r[2] for r in rolling.collect()) == [4, 8, 8, 9, 12]
     assert rows(parity.where(F.col("output") != "main"), "event_id", "output") == [
         (1, "even"), (1, "even"), (1, "even"), (3, "odd")]
+
+
+def test_text_files_as_a_stream(spark, scratch):
+    from feedwork.sources.feeds import text_line_stream
+
+    landing, root = os.path.join(scratch, "landing"), os.path.join(scratch, "run")
+    os.makedirs(landing)
+    with open(os.path.join(landing, "a.txt"), "w", newline="") as f:
+        f.write("one two\n\nthree\r\n")
+    got = jobs.start_landing(spark, text_line_stream(spark, landing), root, ["line"])
+    assert sorted(r["line"] for r in got.collect()) == ["", "one two", "three\r"]
+    with open(os.path.join(landing, "b.txt"), "w", newline="") as f:
+        f.write("four")
+    got = jobs.start_landing(spark, text_line_stream(spark, landing), root, ["line"])
+    assert sorted(r["line"] for r in got.collect()) == ["", "four", "one two", "three\r"]
+
+
+def test_labelled_write(spark, scratch):
+    from feedwork.sinks.labelled import write_table
+
+    df = spark.createDataFrame([(1,)], "id long")
+    path = write_table(df, os.path.join(scratch, "out"), label="oms order datasource")
+    assert [tuple(r) for r in spark.read.parquet(path).collect()] == [("oms order datasource", 1)]
