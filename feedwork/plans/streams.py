@@ -81,7 +81,7 @@ def sensor_window_min_batched_watermark(spark: SparkSession, tables_dir: str,
 def sensor_window_min_merge(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """Window minimums upserted as readings arrive, late ones included."""
     feed = stream_table(spark, tables_dir, "sensor_feed")
-    return start_window_min_merge(spark, feed, _run_dir(spark, "sensor_window_min_merge", run_dir)).table()
+    return start_window_min_merge(spark, feed, _run_dir(spark, "sensor_window_min_merge", run_dir)).windows()
 
 
 def running_word_count_stream(spark: SparkSession, tables_dir: str, run_dir: str | None = None,

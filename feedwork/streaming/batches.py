@@ -16,6 +16,7 @@ read from the snapshot written by batch N-1.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
@@ -100,3 +101,65 @@ def await_done(query: StreamingQuery, timeout_s: float | None = None) -> None:
     error = query.exception()
     if error is not None:
         raise RuntimeError(f"streaming query failed: {error}")
+
+
+class UpsertLog:
+    """A table keyed by ``keys`` that a stream upserts into.
+
+    Each micro-batch writes the rows it changed to ``updates`` (idempotently,
+    per batch). The table is the newest row per key. :meth:`compact` folds
+    all updates so far into a snapshot, written to a fresh folder and then
+    recorded in a small commit log; reads take the newest committed snapshot
+    plus the updates of later batches, so their cost follows the table size
+    and the recent updates rather than the whole history. A compaction that
+    stops before its commit is never read.
+    """
+
+    COMMITS = "upto long, path string"
+
+    def __init__(self, spark: SparkSession, root: str, keys: list[str], schema: StructType | str):
+        self.spark = spark
+        self.tables = BatchTables(spark, root)
+        self.keys = keys
+        self.schema = schema
+
+    def __call__(self, changed: DataFrame, batch_id: int) -> None:
+        self.tables.write(changed, "updates", batch_id)
+
+    def _snapshot(self) -> tuple[int, str] | None:
+        try:
+            log = self.spark.read.schema(self.COMMITS).parquet(self.tables.path("compactions"))
+        except AnalysisException:
+            return None
+        row = log.orderBy(F.col("upto").desc()).first()
+        return (row["upto"], row["path"]) if row else None
+
+    def table(self, upto: int | None = None) -> DataFrame:
+        """The newest row per key (over batches up to ``upto`` when given)."""
+        schema = as_struct(self.schema)
+        snap = self._snapshot()
+        updates = self.tables.read_all("updates", schema, with_batch=True)
+        if upto is not None:
+            updates = updates.where(F.col(BATCH_COLUMN) <= upto)
+        if snap is not None:
+            base = self.spark.read.schema(schema).parquet(snap[1]).withColumn(
+                BATCH_COLUMN, F.lit(snap[0]).cast("long"))
+            updates = updates.where(F.col(BATCH_COLUMN) > snap[0]).unionByName(base)
+        values = [c for c in schema.fieldNames() if c not in self.keys]
+        latest = updates.groupBy(*self.keys).agg(F.max_by(F.struct(*values), BATCH_COLUMN).alias("v"))
+        return latest.select(*self.keys, *[F.col(f"v.{c}").alias(c) for c in values])
+
+    def compact(self) -> int | None:
+        """Fold the updates so far into a committed snapshot; returns the
+        last batch id it covers."""
+        upto = self.tables.last_batch("updates")
+        if upto is None:
+            return None
+        snap = self._snapshot()
+        if snap is not None and snap[0] >= upto:
+            return snap[0]
+        path = self.tables.path(f"snapshots/upto={upto}-{uuid.uuid4().hex}")
+        self.table(upto).write.mode("errorifexists").parquet(path)
+        self.spark.createDataFrame([(upto, path)], self.COMMITS).coalesce(1).write.mode("append").parquet(
+            self.tables.path("compactions"))
+        return upto

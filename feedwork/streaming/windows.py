@@ -36,7 +36,7 @@ from feedwork.operators.windows import (
 from feedwork.functions.lines import reading_is_valid
 from feedwork.plans.sensors import bad_readings, reading_columns, valid_readings, with_late_flag
 from feedwork.sinks.labelled import write_stream
-from feedwork.streaming.batches import BatchTables, await_done, run_each_batch
+from feedwork.streaming.batches import BatchTables, UpsertLog, await_done, run_each_batch
 
 STATE_SCHEMA = ("kind string, sensor_id string, window_start bigint, min_value double, "
                 "has_nan boolean, max_ts bigint")
@@ -151,22 +151,15 @@ def start_window_min_watermark(feed: DataFrame, root: str, available_now: bool =
     return query
 
 
-class WindowUpserts:
-    """Writes each micro-batch's changed windows; the table is the latest
-    row per (sensor, window)."""
+class WindowUpserts(UpsertLog):
+    """Changed window partials per micro-batch; the table is the newest
+    partial per (sensor, window), finished into a minimum."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.tables = BatchTables(spark, root)
-
-    def __call__(self, changed: DataFrame, batch_id: int) -> None:
-        self.tables.write(changed, "updates", batch_id)
+        super().__init__(spark, root, ["sensor_id", "window_start"], PARTIAL_SCHEMA)
 
-    def table(self) -> DataFrame:
-        updates = self.tables.read_all("updates", PARTIAL_SCHEMA, with_batch=True)
-        latest = updates.groupBy("sensor_id", "window_start").agg(
-            F.max_by(F.struct("min_value", "has_nan"), "batch_id").alias("v"))
-        return finish_window_min(latest.select("sensor_id", "window_start", "v.min_value", "v.has_nan"))
+    def windows(self) -> DataFrame:
+        return finish_window_min(self.table())
 
 
 def start_window_min_merge(spark: SparkSession, feed: DataFrame, root: str,

@@ -105,8 +105,13 @@ def test_window_merge_keeps_late_lines(spark, scratch):
     land(spark, landing, SENSOR_SCHEMA, sensor_rows(["a,101,5", "a,300,9"]))
     start_window_min_merge(spark, landing_stream(spark, landing, SENSOR_SCHEMA), root)
     land(spark, landing, SENSOR_SCHEMA, sensor_rows(["a,102,3", "bad"], start=2))
-    table = start_window_min_merge(spark, landing_stream(spark, landing, SENSOR_SCHEMA), root).table()
-    assert rows(table, "sensor_id", "window_start", "min_value") == [("a", 100, 3.0), ("a", 300, 9.0)]
+    sink = start_window_min_merge(spark, landing_stream(spark, landing, SENSOR_SCHEMA), root)
+    assert rows(sink.windows(), "sensor_id", "window_start", "min_value") == [("a", 100, 3.0), ("a", 300, 9.0)]
+    # compact, then keep upserting on top of the snapshot
+    assert sink.compact() == 1
+    land(spark, landing, SENSOR_SCHEMA, sensor_rows(["a,105,1", "a,301,9.5"], start=4))
+    sink = start_window_min_merge(spark, landing_stream(spark, landing, SENSOR_SCHEMA), root)
+    assert rows(sink.windows(), "sensor_id", "window_start", "min_value") == [("a", 100, 1.0), ("a", 300, 9.0)]
     assert rows(spark.read.parquet(os.path.join(root, "quarantine")), "line_id") == [(4,)]
 
 
