@@ -17,8 +17,9 @@ the windowed rows, which already sit in their (key, bucket) partitions, so
 that aggregate adds no exchange and both sides of the final join read the
 same shuffle; the join either reuses that partitioning or, when AQE
 measures the bucket table as small, broadcasts it.
-Buckets are derived from the data (min, max and count of the leading order
-column, one cheap aggregate), aiming at ``rows_per_bucket`` rows each.
+Buckets are derived from the data (min, max, count and approximate
+quantiles of the leading order column, one aggregate), aiming at
+``rows_per_bucket`` rows each.
 The result does not depend on the bucket width.
 
 Partition keys must not be null.
@@ -47,33 +48,68 @@ def _col(c: Column | str) -> Column:
 
 @dataclass(frozen=True)
 class RangeBuckets:
-    """Equal-width buckets over ``[low, high]`` of a long column."""
+    """Monotone buckets over a long column.
+
+    The column's range is cut at approximate quantiles into up to
+    ``COARSE_RANGES`` coarse ranges, and each coarse range into ``per_range``
+    equal-width buckets. Quantile cuts keep buckets even when values are
+    bursty or a few outliers stretch the range; a value repeated in a third
+    of all rows still lands in one bucket, as all rows with one order value
+    must. The bucket id is a small binary CASE tree plus one division.
+    """
+
+    bounds: tuple[int, ...]
+    widths: tuple[float, ...]
+    per_range: int
+
+    @property
+    def count(self) -> int:
+        """An upper bound on the bucket ids (ids are 0 .. count - 1)."""
+        return max(1, (len(self.bounds) - 1) * self.per_range)
 
-    low: int
-    width: int
-    count: int
+    def _range_of(self, x: Column, lo: int, hi: int) -> Column:
+        # index of the coarse range holding x among ranges lo..hi
+        if lo == hi:
+            return F.lit(lo)
+        mid = (lo + hi + 1) // 2
+        return F.when(x < F.lit(self.bounds[mid]), self._range_of(x, lo, mid - 1)).otherwise(
+            self._range_of(x, mid, hi))
 
     def bucket(self, number: Column) -> Column:
-        # Double arithmetic cannot overflow and stays monotone, which is all
-        # a bucket needs; exact widths do not matter.
-        offset = number.cast("double") - F.lit(float(self.low))
-        return F.floor(offset / F.lit(float(self.width))).cast("long")
+        if len(self.bounds) < 2:
+            return F.lit(0).cast("long")
+        ranges = len(self.bounds) - 1
+        idx = self._range_of(number, 0, ranges - 1)
+        starts = F.array(*[F.lit(float(b)) for b in self.bounds[:-1]])
+        widths = F.array(*[F.lit(w) for w in self.widths])
+        # Double arithmetic cannot overflow and stays monotone.
+        offset = (number.cast("double") - F.element_at(starts, idx + 1)) / F.element_at(widths, idx + 1)
+        inner = F.least(F.greatest(F.floor(offset), F.lit(0)), F.lit(self.per_range - 1))
+        return (idx * F.lit(self.per_range) + inner).cast("long")
+
+
+COARSE_RANGES = 64
+QUANTILE_ACCURACY = 10_000
 
 
 def range_buckets(df: DataFrame, number: Column,
                   rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> RangeBuckets:
-    """Measure ``number`` (one aggregate: min, max, count) and size buckets
-    so that each holds about ``rows_per_bucket`` rows when values are spread
-    evenly. Only three scalars reach the driver."""
+    """Measure ``number`` (one aggregate: min, max, count and approximate
+    quantiles) and size buckets of about ``rows_per_bucket`` rows. Only a
+    few dozen scalars reach the driver."""
+    probs = [i / COARSE_RANGES for i in range(1, COARSE_RANGES)]
     row = df.select(number.alias("n")).agg(
-        F.min("n").alias("lo"), F.max("n").alias("hi"), F.count("n").alias("c")).first()
+        F.min("n").alias("lo"), F.max("n").alias("hi"), F.count("n").alias("c"),
+        F.percentile_approx("n", probs, QUANTILE_ACCURACY).alias("q")).first()
     lo, hi, c = row["lo"], row["hi"], row["c"]
     if lo is None or c == 0:
-        return RangeBuckets(0, 1, 1)
-    span = hi - lo + 1
+        return RangeBuckets((0,), (), 1)
+    cuts = sorted({lo, *[q for q in (row["q"] or []) if q is not None and lo < q <= hi], hi + 1})
+    ranges = len(cuts) - 1
     n_buckets = max(1, math.ceil(c / max(1, rows_per_bucket)))
-    width = max(1, math.ceil(span / n_buckets))
-    return RangeBuckets(lo, width, math.ceil(span / width))
+    per_range = max(1, math.ceil(n_buckets / ranges))
+    widths = tuple(float(max(1, math.ceil((cuts[i + 1] - cuts[i]) / per_range))) for i in range(ranges))
+    return RangeBuckets(tuple(cuts), widths, per_range)
 
 
 _AGGS = {

@@ -85,3 +85,15 @@ def test_hot_key_is_spread_over_buckets(spark):
                              partition_by=["k"])._jdf.queryExecution().executedPlan().toString()
     # the per-row window is partitioned by bucket, not by the one key alone
     assert re.search(r"Exchange hashpartitioning\([^)]*__bucket", plan), plan
+
+
+def test_buckets_stay_even_with_outliers_and_bursts(spark):
+    # most rows in a narrow burst, plus a few huge outliers
+    values = list(range(0, 10_000)) + [10**18, 10**18 + 5, -(10**17)]
+    df = spark.createDataFrame([(v,) for v in values], "o long")
+    buckets = range_buckets(df, F.col("o"), 500)
+    sizes = [r["n"] for r in df.groupBy(buckets.bucket(F.col("o")).alias("b")).agg(F.count("*").alias("n")).collect()]
+    assert max(sizes) <= 2 * 500
+    ordered = [r["b"] for r in df.select("o", buckets.bucket(F.col("o")).alias("b")).orderBy("o").collect()]
+    assert ordered == sorted(ordered)
+    assert all(0 <= b < buckets.count for b in ordered)
