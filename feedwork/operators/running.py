@@ -104,9 +104,13 @@ def range_buckets(df: DataFrame, number: Column,
     lo, hi, c = row["lo"], row["hi"], row["c"]
     if lo is None or c == 0:
         return RangeBuckets((0,), (), 1)
-    cuts = sorted({lo, *[q for q in (row["q"] or []) if q is not None and lo < q <= hi], hi + 1})
-    ranges = len(cuts) - 1
     n_buckets = max(1, math.ceil(c / max(1, rows_per_bucket)))
+    inner = sorted({q for q in (row["q"] or []) if q is not None and lo < q <= hi})
+    if n_buckets <= len(inner):
+        # fewer buckets than quantile cuts: keep evenly spaced cuts only
+        inner = sorted({inner[(i * len(inner)) // n_buckets] for i in range(1, n_buckets)})
+    cuts = [lo, *inner, hi + 1]
+    ranges = len(cuts) - 1
     per_range = max(1, math.ceil(n_buckets / ranges))
     widths = tuple(float(max(1, math.ceil((cuts[i + 1] - cuts[i]) / per_range))) for i in range(ranges))
     return RangeBuckets(tuple(cuts), widths, per_range)
