@@ -40,6 +40,7 @@ JOBS = {
     "sensor_key_value": sensors.sensor_key_value,
     "sensor_event_time": sensors.sensor_event_time,
     "sensor_window_min_batch": sensors.sensor_window_min_batch,
+    "sensor_window_min_on_time": sensors.sensor_window_min_on_time,
     "sensor_late_lines": sensors.sensor_late_lines,
     "sensor_late_counts": sensors.sensor_late_counts,
     "sensor_dedup_lines": sensors.sensor_dedup_lines,

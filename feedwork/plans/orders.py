@@ -151,10 +151,11 @@ class IncrementalOrderLoad:
     that stops before its commit leaves a delta that no reader uses, so the
     next run repeats its work: nothing is lost or counted twice. The target
     is the committed deltas merged by id, keeping the newest ``updated_at``;
-    on equal times the row loaded first stays.
+    on equal times the row loaded first stays. :meth:`compact` folds the
+    deltas into a committed snapshot, after which reads start from it.
     """
 
-    COMMIT_SCHEMA = "run_seq long, delta string, high_water_us long, rows long"
+    COMMIT_SCHEMA = "run_seq long, delta string, high_water_us long, rows long, kind string"
 
     def __init__(self, spark: SparkSession, target_dir: str):
         self.spark = spark
@@ -166,10 +167,14 @@ class IncrementalOrderLoad:
         except AnalysisException:
             return self.spark.createDataFrame([], self.COMMIT_SCHEMA)
 
-    def high_water_mark(self) -> tuple[object, int]:
+    def _commit(self, run_seq: int, path: str, high_water: int | None, rows: int, kind: str) -> None:
+        row = self.spark.createDataFrame([(run_seq, path, high_water, rows, kind)], self.COMMIT_SCHEMA)
+        row.coalesce(1).write.mode("append").parquet(f"{self.target}/commits")
+
+    def high_water_mark(self) -> tuple[int | None, int]:
         """Largest committed ``updated_at`` in epoch microseconds (None
-        before the first run) and
-        the last committed run number (-1 before the first run)."""
+        before the first run) and the last committed run number (-1 before
+        the first run)."""
         row = self._commits().agg(F.max("high_water_us").alias("hw"), F.max("run_seq").alias("seq")).first()
         return row["hw"], (row["seq"] if row["seq"] is not None else -1)
 
@@ -190,26 +195,44 @@ class IncrementalOrderLoad:
             F.count(F.lit(1)).alias("rows"), F.max(F.unix_micros("updated_at")).alias("hw")).first()
         if stats["rows"] == 0:
             return 0
-        commit = self.spark.createDataFrame(
-            [(run_seq, delta, stats["hw"], stats["rows"])], self.COMMIT_SCHEMA)
-        commit.coalesce(1).write.mode("append").parquet(f"{self.target}/commits")
+        self._commit(run_seq, delta, stats["hw"], stats["rows"], "delta")
         return stats["rows"]
 
-    def table(self) -> DataFrame:
-        """The target: one row per id, the newest ``updated_at`` winning.
-
-        The commit log holds one small row per run; only those paths are
-        read. The merge is a partial/final max per id.
-        """
-        deltas = [r["delta"] for r in self._commits().select("delta").collect()]
+    def _merged(self, commits: list) -> DataFrame:
         cols = ORDER_RECORD_COLUMNS + ["updated_at"]
-        if not deltas:
-            return self.spark.createDataFrame([], TARGET_SCHEMA)
-        rows = self.spark.read.parquet(*deltas)
+        if not commits:
+            return self.spark.createDataFrame([], TARGET_SCHEMA + ", run_seq long")
+        rows = self.spark.read.parquet(*[c["delta"] for c in commits])
         best = rows.groupBy("id").agg(F.max(F.struct(
             F.col("updated_at"), (-F.col("run_seq")).alias("neg_run"),
             *[F.col(c) for c in cols if c not in ("id", "updated_at")])).alias("b"))
-        return best.select("id", *[F.col(f"b.{c}").alias(c) for c in cols if c != "id"])
+        return best.select("id", *[F.col(f"b.{c}").alias(c) for c in cols if c != "id"],
+                           (-F.col("b.neg_run")).alias("run_seq"))
+
+    def _live_commits(self) -> list:
+        """The newest snapshot (if any) and the deltas committed after it.
+        The log holds one small row per run or compaction."""
+        commits = self._commits().collect()
+        snaps = [c for c in commits if c["kind"] == "snapshot"]
+        if not snaps:
+            return [c for c in commits if c["kind"] == "delta"]
+        newest = max(snaps, key=lambda c: c["run_seq"])
+        return [newest] + [c for c in commits if c["kind"] == "delta" and c["run_seq"] > newest["run_seq"]]
+
+    def table(self) -> DataFrame:
+        """The target: one row per id, the newest ``updated_at`` winning."""
+        return self._merged(self._live_commits()).drop("run_seq")
+
+    def compact(self) -> None:
+        """Fold the committed deltas into one snapshot and commit it."""
+        live = self._live_commits()
+        if len(live) < 2:
+            return
+        high_water, last_seq = self.high_water_mark()
+        path = f"{self.target}/snapshots/upto-{last_seq}-{uuid.uuid4().hex}"
+        self._merged(live).write.mode("errorifexists").parquet(path)
+        rows = self.spark.read.parquet(path).count()
+        self._commit(last_seq, path, high_water, rows, "snapshot")
 
 
 TARGET_SCHEMA = ", ".join(f"{n} {t}" for n, t in ORDER_RECORD_FIELDS) + ", updated_at timestamp"

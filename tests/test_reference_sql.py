@@ -37,6 +37,7 @@ JOBS = {
     "store_feed_ingest": (streams.store_feed_ingest, sales.STORE_FEED_COPY_SQL),
     "sensor_window_min_stream": (streams.sensor_window_min_stream, sensors.SENSOR_WINDOW_MIN_ON_TIME_SQL),
     "sensor_window_min_batch": (sensors.sensor_window_min_batch, sensors.SENSOR_WINDOW_MIN_SQL),
+    "sensor_window_min_on_time": (sensors.sensor_window_min_on_time, sensors.SENSOR_WINDOW_MIN_ON_TIME_SQL),
     "sensor_window_min_merge": (streams.sensor_window_min_merge, sensors.SENSOR_WINDOW_MIN_SQL),
     "sensor_feed_ingest": (streams.sensor_feed_ingest, sensors.SENSOR_FEED_COPY_SQL),
     "sensor_late_lines": (sensors.sensor_late_lines, sensors.SENSOR_LATE_LINES_SQL),

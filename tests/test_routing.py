@@ -13,6 +13,7 @@ T0 = dt.datetime(2026, 3, 2, 0, 0, 0)
 
 
 def write_tagged(spark, folder, data):
+    """A tagged_events table of made-up values, one second apart."""
     rows_ = [(i + 1, tag, value, T0 + dt.timedelta(seconds=i)) for i, (tag, value) in enumerate(data)]
     spark.createDataFrame(rows_, "event_id long, tag string, value int, emitted_at timestamp").coalesce(1).write.mode(
         "overwrite").parquet(os.path.join(folder, "tagged_events.parquet"))

@@ -21,7 +21,7 @@ SENSOR_SCHEMA = "line_id bigint, received_at timestamp, source_file string, line
 
 
 def land(spark, folder, schema, data):
-    """Deliver one file of rows into a landing folder."""
+    """Deliver one file of rows (made up for the test) into a landing folder."""
     spark.createDataFrame(data, schema).coalesce(1).write.mode("append").parquet(folder)
 
 
