@@ -173,3 +173,24 @@ def test_labelled_write(spark, scratch):
     df = spark.createDataFrame([(1,)], "id long")
     path = write_table(df, os.path.join(scratch, "out"), label="oms order datasource")
     assert [tuple(r) for r in spark.read.parquet(path).collect()] == [("oms order datasource", 1)]
+
+
+def test_micro_batch_watermark_late_data(spark, scratch):
+    from feedwork.streaming.windows import start_window_min_watermark
+
+    landing, root = os.path.join(scratch, "landing"), os.path.join(scratch, "run")
+    deliveries = [["a,101,5", "a,115,9"], ["a,102,3"], ["a,103,1", "a,111,2"], ["a,200,0"]]
+    emitted = []
+    start = 0
+    for lines in deliveries:
+        land(spark, landing, SENSOR_SCHEMA, sensor_rows(lines, start=start))
+        start += len(lines)
+        start_window_min_watermark(landing_stream(spark, landing, SENSOR_SCHEMA), root)
+        out = spark.read.parquet(os.path.join(root, "windows"))
+        emitted.append(rows(out, "sensor_id", "window_start", "min_value"))
+    # Each availableNow run ends with a no-data micro-batch once the
+    # watermark (newest event - 1 s) has moved, so [100,110) closes right
+    # after 115 arrives; 102 and 103 come later and are dropped; [110,120)
+    # closes once 200 arrives; [200,210) stays open.
+    assert emitted == [[("a", 100, 5.0)], [("a", 100, 5.0)], [("a", 100, 5.0)],
+                       [("a", 100, 5.0), ("a", 110, 2.0)]]
