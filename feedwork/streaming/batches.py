@@ -80,9 +80,12 @@ class BatchTables:
 
 def run_each_batch(stream: DataFrame, process: Callable[[DataFrame, int], None],
                    checkpoint: str, available_now: bool = True,
-                   processing_time: str | None = None, name: str | None = None) -> StreamingQuery:
-    """Start ``process(batch_df, batch_id)`` on every micro-batch."""
-    writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+                   processing_time: str | None = None, name: str | None = None,
+                   output_mode: str = "append") -> StreamingQuery:
+    """Start ``process(batch_df, batch_id)`` on every micro-batch (for an
+    aggregating stream, ``output_mode`` picks changed rows or all rows)."""
+    writer = (stream.writeStream.outputMode(output_mode).foreachBatch(process)
+              .option("checkpointLocation", checkpoint))
     if name:
         writer = writer.queryName(name)
     if processing_time:

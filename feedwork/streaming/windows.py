@@ -169,15 +169,10 @@ def start_window_min_merge(spark: SparkSession, feed: DataFrame, root: str,
     a second query on the same feed."""
     partials = window_partials(valid_readings(feed))
     sink = WindowUpserts(spark, root)
-    writer = (partials.writeStream.outputMode("update").foreachBatch(sink)
-              .option("checkpointLocation", f"{root}/_checkpoint"))
     quarantine = write_stream(bad_readings(feed), f"{root}/quarantine", f"{root}/_checkpoint_quarantine",
                               available_now=available_now, processing_time=processing_time)
-    if processing_time:
-        writer = writer.trigger(processingTime=processing_time)
-    elif available_now:
-        writer = writer.trigger(availableNow=True)
-    query = writer.start()
+    query = run_each_batch(partials, sink, f"{root}/_checkpoint", available_now, processing_time,
+                           output_mode="update")
     if available_now and processing_time is None:
         await_done(query)
         await_done(quarantine)
