@@ -18,20 +18,30 @@ from feedwork.streaming.windows import (
 )
 
 
+# Files taken per micro-batch. A backlog of landed files is worked off in
+# batches of this size instead of one batch holding everything, which keeps
+# each micro-batch (and what the foreachBatch jobs cache of it) bounded.
+FILES_PER_TRIGGER = 1000
+
+
 def _run_dir(spark: SparkSession, job: str, run_dir: str | None) -> str:
     return run_dir or new_run_dir(spark, job)
 
 
+def _stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    return stream_table(spark, tables_dir, name, max_files_per_trigger=FILES_PER_TRIGGER)
+
+
 def sensor_feed_ingest(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """Land the sensor feed exactly once; returns the landed table."""
-    feed = stream_table(spark, tables_dir, "sensor_feed")
+    feed = _stream(spark, tables_dir, "sensor_feed")
     return jobs.start_landing(spark, feed, _run_dir(spark, "sensor_feed_ingest", run_dir),
                               ["line_id", "received_at", "source_file", "line"])
 
 
 def store_feed_ingest(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """Land the sales feed exactly once; returns the landed table."""
-    feed = stream_table(spark, tables_dir, "store_feed")
+    feed = _stream(spark, tables_dir, "store_feed")
     return jobs.start_landing(spark, feed, _run_dir(spark, "store_feed_ingest", run_dir),
                               ["line_id", "received_at", "line"])
 
@@ -39,7 +49,7 @@ def store_feed_ingest(spark: SparkSession, tables_dir: str, run_dir: str | None
 def sales_running_total_stream(spark: SparkSession, tables_dir: str, run_dir: str | None = None,
                                rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """Shared running sales total after every valid line, as a stream."""
-    feed = stream_table(spark, tables_dir, "store_feed")
+    feed = _stream(spark, tables_dir, "store_feed")
     return jobs.start_sales_running_total(spark, feed, _run_dir(spark, "sales_running_total", run_dir),
                                           rows_per_bucket=rows_per_bucket)
 
@@ -47,21 +57,21 @@ def sales_running_total_stream(spark: SparkSession, tables_dir: str, run_dir: st
 def sales_running_total_dedup_stream(spark: SparkSession, tables_dir: str, run_dir: str | None = None,
                                      rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """Shared running total counting each sale once, as a stream."""
-    feed = stream_table(spark, tables_dir, "store_feed")
+    feed = _stream(spark, tables_dir, "store_feed")
     return jobs.start_sales_running_total_dedup(
         spark, feed, _run_dir(spark, "sales_running_total_dedup", run_dir), rows_per_bucket=rows_per_bucket)
 
 
 def sales_total_latest(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """The latest shared total and line count, kept by a streaming aggregate."""
-    feed = stream_table(spark, tables_dir, "store_feed")
+    feed = _stream(spark, tables_dir, "store_feed")
     return jobs.start_sales_total_latest(spark, feed, _run_dir(spark, "sales_total_latest", run_dir))
 
 
 def sensor_window_min_stream(spark: SparkSession, tables_dir: str, run_dir: str | None = None,
                              rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """Window minimum with late lines dropped by the per-line watermark."""
-    feed = stream_table(spark, tables_dir, "sensor_feed")
+    feed = _stream(spark, tables_dir, "sensor_feed")
     job = start_window_min_exact(spark, feed, _run_dir(spark, "sensor_window_min_stream", run_dir),
                                  rows_per_bucket=rows_per_bucket)
     return job.result()
@@ -70,7 +80,7 @@ def sensor_window_min_stream(spark: SparkSession, tables_dir: str, run_dir: str
 def sensor_window_min_batched_watermark(spark: SparkSession, tables_dir: str,
                                         run_dir: str | None = None) -> DataFrame:
     """Window minimum with Spark's micro-batch watermark (closed windows)."""
-    feed = stream_table(spark, tables_dir, "sensor_feed")
+    feed = _stream(spark, tables_dir, "sensor_feed")
     root = _run_dir(spark, "sensor_window_min_batched_watermark", run_dir)
     start_window_min_watermark(feed, root)
     return spark.read.schema(
@@ -80,45 +90,45 @@ def sensor_window_min_batched_watermark(spark: SparkSession, tables_dir: str,
 
 def sensor_window_min_merge(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """Window minimums upserted as readings arrive, late ones included."""
-    feed = stream_table(spark, tables_dir, "sensor_feed")
+    feed = _stream(spark, tables_dir, "sensor_feed")
     return start_window_min_merge(spark, feed, _run_dir(spark, "sensor_window_min_merge", run_dir)).windows()
 
 
 def running_word_count_stream(spark: SparkSession, tables_dir: str, run_dir: str | None = None,
                               rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """Every token with its word's count so far, as a stream."""
-    lines = stream_table(spark, tables_dir, "text_lines")
+    lines = _stream(spark, tables_dir, "text_lines")
     return jobs.start_running_word_count(spark, lines, _run_dir(spark, "running_word_count", run_dir),
                                          rows_per_bucket=rows_per_bucket)
 
 
 def word_count_stream(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """Current word counts kept by a streaming aggregate."""
-    lines = stream_table(spark, tables_dir, "text_lines")
+    lines = _stream(spark, tables_dir, "text_lines")
     return jobs.start_word_count(spark, lines, _run_dir(spark, "word_count_stream", run_dir))
 
 
 def rolling_sum_stream(spark: SparkSession, tables_dir: str, run_dir: str | None = None,
                        rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """Rolling sum of tagged values under key 1, as a stream."""
-    events = stream_table(spark, tables_dir, "tagged_events")
+    events = _stream(spark, tables_dir, "tagged_events")
     return jobs.start_rolling_sum(spark, events, _run_dir(spark, "rolling_sum", run_dir),
                                   rows_per_bucket=rows_per_bucket)
 
 
 def tag_routing_stream(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """Tagged events routed by tag, written one folder per route."""
-    events = stream_table(spark, tables_dir, "tagged_events")
+    events = _stream(spark, tables_dir, "tagged_events")
     return jobs.start_tag_routing(spark, events, _run_dir(spark, "tag_routing", run_dir))
 
 
 def parity_split_stream(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """Main, even and odd outputs of the tagged values, as a stream."""
-    events = stream_table(spark, tables_dir, "tagged_events")
+    events = _stream(spark, tables_dir, "tagged_events")
     return jobs.start_parity_split(spark, events, _run_dir(spark, "parity_split", run_dir))
 
 
 def tagged_dedup_stream(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """Tagged events with re-deliveries dropped, as a stream."""
-    events = stream_table(spark, tables_dir, "tagged_events")
+    events = _stream(spark, tables_dir, "tagged_events")
     return jobs.start_tagged_dedup(spark, events, _run_dir(spark, "tagged_dedup", run_dir))

@@ -114,20 +114,25 @@ class UpsertLog:
     all updates so far into a snapshot, written to a fresh folder and then
     recorded in a small commit log; reads take the newest committed snapshot
     plus the updates of later batches, so their cost follows the table size
-    and the recent updates rather than the whole history. A compaction that
+    and the recent updates rather than the whole history. The stream
+    compacts by itself every ``compact_every`` batches. A compaction that
     stops before its commit is never read.
     """
 
     COMMITS = "upto long, path string"
 
-    def __init__(self, spark: SparkSession, root: str, keys: list[str], schema: StructType | str):
+    def __init__(self, spark: SparkSession, root: str, keys: list[str], schema: StructType | str,
+                 compact_every: int | None = 100):
         self.spark = spark
         self.tables = BatchTables(spark, root)
         self.keys = keys
         self.schema = schema
+        self.compact_every = compact_every
 
     def __call__(self, changed: DataFrame, batch_id: int) -> None:
         self.tables.write(changed, "updates", batch_id)
+        if self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
+            self.compact()
 
     def _snapshot(self) -> tuple[int, str] | None:
         try:

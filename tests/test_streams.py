@@ -194,3 +194,13 @@ def test_micro_batch_watermark_late_data(spark, scratch):
     # closes once 200 arrives; [200,210) stays open.
     assert emitted == [[("a", 100, 5.0)], [("a", 100, 5.0)], [("a", 100, 5.0)],
                        [("a", 100, 5.0), ("a", 110, 2.0)]]
+
+
+def test_upsert_log_compacts_by_itself(spark, scratch):
+    from feedwork.streaming.batches import UpsertLog
+
+    log = UpsertLog(spark, scratch, ["k"], "k string, v long", compact_every=2)
+    for batch_id, data in enumerate([[("a", 1), ("b", 1)], [("a", 2)], [("c", 3)], [("b", 4)]]):
+        log(spark.createDataFrame(data, "k string, v long"), batch_id)
+    assert log._snapshot()[0] == 2
+    assert rows(log.table(), "k", "v") == [("a", 2), ("b", 4), ("c", 3)]
