@@ -17,7 +17,8 @@ read from the snapshot written by batch N-1.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -78,6 +79,26 @@ class BatchTables:
         return df.agg(F.max(BATCH_COLUMN)).first()[0]
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, n: int | None) -> Iterator[None]:
+    """Start a stateful query with ``n`` state partitions.
+
+    A streaming query fixes its number of state partitions (the shuffle
+    partitions of its stateful operators) at its first checkpoint, from the
+    session setting in force when it starts; the query works on a copy of
+    the session, so the setting is restored right after the start. ``None``
+    uses the cluster's default parallelism (its total cores).
+    """
+    n = n or spark.sparkContext.defaultParallelism
+    key = "spark.sql.shuffle.partitions"
+    old = spark.conf.get(key)
+    spark.conf.set(key, str(n))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, old)
+
+
 def run_each_batch(stream: DataFrame, process: Callable[[DataFrame, int], None],
                    checkpoint: str, available_now: bool = True,
                    processing_time: str | None = None, name: str | None = None,

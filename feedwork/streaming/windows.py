@@ -36,7 +36,7 @@ from feedwork.operators.windows import (
 from feedwork.functions.lines import reading_is_valid
 from feedwork.plans.sensors import bad_readings, reading_columns, valid_readings, with_late_flag
 from feedwork.sinks.labelled import write_stream
-from feedwork.streaming.batches import BatchTables, UpsertLog, await_done, run_each_batch
+from feedwork.streaming.batches import BatchTables, UpsertLog, await_done, run_each_batch, state_partitions
 
 STATE_SCHEMA = ("kind string, sensor_id string, window_start bigint, min_value double, "
                 "has_nan boolean, max_ts bigint")
@@ -132,7 +132,7 @@ def start_window_min_exact(spark: SparkSession, feed: DataFrame, root: str,
 
 
 def start_window_min_watermark(feed: DataFrame, root: str, available_now: bool = True,
-                               processing_time: str | None = None):
+                               processing_time: str | None = None, partitions: int | None = None):
     """Window minimum with Spark's own watermark (1 s), append mode: each
     window is written once the watermark passes its end."""
     readings = valid_readings(feed).withColumn("event_time", F.timestamp_seconds("ts_s"))
@@ -144,8 +144,9 @@ def start_window_min_watermark(feed: DataFrame, root: str, available_now: bool =
         F.unix_seconds(F.col("window.start")).alias("window_start"),
         F.unix_seconds(F.col("window.end")).alias("window_end"),
         F.when(F.col("has_nan"), F.lit(float("nan"))).otherwise(F.col("min_value")).alias("min_value"))
-    query = write_stream(out, f"{root}/windows", f"{root}/_checkpoint", output_mode="append",
-                         available_now=available_now, processing_time=processing_time)
+    with state_partitions(feed.sparkSession, partitions):
+        query = write_stream(out, f"{root}/windows", f"{root}/_checkpoint", output_mode="append",
+                             available_now=available_now, processing_time=processing_time)
     if available_now and processing_time is None:
         await_done(query)
     return query
@@ -163,7 +164,8 @@ class WindowUpserts(UpsertLog):
 
 
 def start_window_min_merge(spark: SparkSession, feed: DataFrame, root: str,
-                           available_now: bool = True, processing_time: str | None = None) -> WindowUpserts:
+                           available_now: bool = True, processing_time: str | None = None,
+                           partitions: int | None = None) -> WindowUpserts:
     """Every window kept in the state store (no lateness cut-off); the
     windows a micro-batch changed are upserted. Bad lines are quarantined by
     a second query on the same feed."""
@@ -171,8 +173,9 @@ def start_window_min_merge(spark: SparkSession, feed: DataFrame, root: str,
     sink = WindowUpserts(spark, root)
     quarantine = write_stream(bad_readings(feed), f"{root}/quarantine", f"{root}/_checkpoint_quarantine",
                               available_now=available_now, processing_time=processing_time)
-    query = run_each_batch(partials, sink, f"{root}/_checkpoint", available_now, processing_time,
-                           output_mode="update")
+    with state_partitions(spark, partitions):
+        query = run_each_batch(partials, sink, f"{root}/_checkpoint", available_now, processing_time,
+                               output_mode="update")
     if available_now and processing_time is None:
         await_done(query)
         await_done(quarantine)
