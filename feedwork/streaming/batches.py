@@ -155,18 +155,24 @@ class UpsertLog:
         if self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
             self.compact()
 
-    def _snapshot(self) -> tuple[int, str] | None:
+    def _snapshot(self, upto: int | None = None) -> tuple[int, str] | None:
+        """The newest committed snapshot covering no batch after ``upto``."""
         try:
             log = self.spark.read.schema(self.COMMITS).parquet(self.tables.path("compactions"))
         except AnalysisException:
             return None
+        if upto is not None:
+            log = log.where(F.col("upto") <= upto)
         row = log.orderBy(F.col("upto").desc()).first()
         return (row["upto"], row["path"]) if row else None
 
     def table(self, upto: int | None = None) -> DataFrame:
-        """The newest row per key (over batches up to ``upto`` when given)."""
+        """The newest row per key (over batches up to ``upto`` when given;
+        a replayed batch reads the table as of the batch before it)."""
         schema = as_struct(self.schema)
-        snap = self._snapshot()
+        if upto is not None and upto < 0:
+            return self.spark.createDataFrame([], schema)
+        snap = self._snapshot(upto)
         updates = self.tables.read_all("updates", schema, with_batch=True)
         if upto is not None:
             updates = updates.where(F.col(BATCH_COLUMN) <= upto)

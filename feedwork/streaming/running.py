@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedwork.operators.running import DEFAULT_ROWS_PER_BUCKET, range_buckets, running_aggregate
-from feedwork.streaming.batches import BatchTables, await_done, run_each_batch
+from feedwork.streaming.batches import BatchTables, UpsertLog, await_done, run_each_batch
 
 CARRIED = "__carried"
 
@@ -32,16 +32,19 @@ class CarriedRunningSum:
     total (it may also write side outputs such as a quarantine); it must
     return the key columns, ``value``, the order columns and ``out_columns``.
     ``order_number`` is a long column monotone in the leading order column,
-    used to size buckets.
+    used to size buckets. The carried totals are an upsert log keyed by the
+    key columns: a batch writes only the keys it changed.
     """
 
     def __init__(self, spark: SparkSession, root: str, *, keys: list[str], key_schema: str,
-                 order_by: list[Column | str], order_number: Column, out_columns: list[str],
+                 order_by: list[Column | str], order_number: Column, out_columns: list,
                  prepare: Callable[[DataFrame, int], DataFrame],
-                 rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET, out: str = "total"):
+                 rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET, out: str = "total",
+                 compact_every: int | None = 100):
         self.tables = BatchTables(spark, root)
+        self.state = UpsertLog(spark, f"{root.rstrip('/')}/carried", keys, f"{key_schema}, {CARRIED} bigint",
+                               compact_every)
         self.keys = keys
-        self.state_schema = f"{key_schema}, {CARRIED} bigint"
         self.order_by = order_by
         self.order_number = order_number
         self.out_columns = out_columns
@@ -52,7 +55,7 @@ class CarriedRunningSum:
     def __call__(self, batch_df: DataFrame, batch_id: int) -> None:
         rows = self.prepare(batch_df, batch_id).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            prev = self.tables.read_batch("state", batch_id - 1, self.state_schema)
+            prev = self.state.table(upto=batch_id - 1)
             buckets = range_buckets(rows, self.order_number, self.rows_per_bucket)
             running = running_aggregate(rows, "value", order_by=self.order_by,
                                         bucket=buckets.bucket(self.order_number),
@@ -63,11 +66,10 @@ class CarriedRunningSum:
 
             batch_totals = rows.groupBy(*self.keys).agg(
                 F.sum(F.coalesce(F.col("value").cast("bigint"), F.lit(0))).alias("__batch"))
-            state = prev.join(batch_totals, self.keys, "full").select(
+            changed = batch_totals.join(prev, self.keys, "left").select(
                 *self.keys,
-                (F.coalesce(F.col(CARRIED), F.lit(0)) + F.coalesce(F.col("__batch"), F.lit(0)))
-                .cast("bigint").alias(CARRIED))
-            self.tables.write(state, "state", batch_id)
+                (F.coalesce(F.col(CARRIED), F.lit(0)) + F.col("__batch")).cast("bigint").alias(CARRIED))
+            self.state(changed, batch_id)
         finally:
             rows.unpersist()
 

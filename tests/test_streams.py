@@ -204,3 +204,13 @@ def test_upsert_log_compacts_by_itself(spark, scratch):
         log(spark.createDataFrame(data, "k string, v long"), batch_id)
     assert log._snapshot()[0] == 2
     assert rows(log.table(), "k", "v") == [("a", 2), ("b", 4), ("c", 3)]
+
+
+def test_replayed_batch_ignores_a_snapshot_that_covers_it(spark, scratch):
+    from feedwork.streaming.batches import UpsertLog
+
+    log = UpsertLog(spark, scratch, ["k"], "k string, v long", compact_every=1)
+    log(spark.createDataFrame([("a", 1)], "k string, v long"), 0)
+    log(spark.createDataFrame([("a", 5)], "k string, v long"), 1)   # compacts up to batch 1
+    assert rows(log.table(upto=0), "k", "v") == [("a", 1)]
+    assert rows(log.table(), "k", "v") == [("a", 5)]
