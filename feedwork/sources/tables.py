@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedwork.schemas import TABLES
+
 
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
@@ -19,10 +21,11 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str,
     """The same table read as a stream.
 
     A file stream watches a folder, so the folder is read with a glob that
-    keeps only this table's files; the schema comes from the parquet footer.
-    New files matching the glob are picked up in later micro-batches.
+    keeps only this table's files. Known tables use their declared schema;
+    others take it from the parquet footer. New files matching the glob are
+    picked up in later micro-batches.
     """
-    schema = read_table(spark, tables_dir, name).schema
+    schema = TABLES.get(name) or read_table(spark, tables_dir, name).schema
     reader = (spark.readStream.schema(schema)
               .option("pathGlobFilter", f"{name}.parquet"))
     if max_files_per_trigger:

@@ -115,8 +115,13 @@ class ExactWindowMin:
         return self.closed_windows().unionByName(self.open_windows())
 
     def late_lines(self) -> DataFrame:
+        """Every line dropped as late, with its window."""
         return self.tables.read_all("late", LATE_SCHEMA)
 
+    def late_counts(self) -> DataFrame:
+        """Late lines per sensor."""
+        return self.late_lines().groupBy("sensor_id").agg(F.count(F.lit(1)).alias("late_lines"))
+
     def quarantine(self) -> DataFrame:
         return self.tables.read_all("quarantine", QUARANTINE_SCHEMA)
 

@@ -95,6 +95,7 @@ def test_exact_window_stream_matches_batch_and_resumes(spark, scratch):
     assert math.isnan(got[("b", 110)])
     assert got[("a", 190)] == 8.0 and got[("a", 200)] == 0.0   # still open at the end
     assert sorted(r["line_id"] for r in job.late_lines().collect()) == [4, 5]
+    assert rows(job.late_counts()) == [("a", 2)]
     assert rows(job.quarantine(), "line_id") == [(3,)]
     closed = {(r[0], r[1]) for r in job.closed_windows().collect()}
     assert closed == {("a", 100), ("a", 110), ("b", 110)}
