@@ -1,8 +1,8 @@
 """Event-time operators: tumbling windows, watermarks and late lines.
 
 Windows are epoch-aligned and half-open, ``[k*size, k*size + size)`` seconds;
-negative seconds floor down. The watermark follows the per-line rule of the
-original jobs: after a line arrives it is the largest event time seen so far
+negative seconds floor down. The watermark follows a per-line rule: after a
+line arrives it is the largest event time seen so far
 minus the delay, and a window closes once the watermark reaches its end.
 A line is late when, at its arrival, its window has already closed, i.e. an
 earlier line had ``ts_s >= window_start + size + delay``.

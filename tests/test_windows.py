@@ -26,8 +26,8 @@ def test_window_edges_and_nan(spark):
     assert len(got) == 4
 
 
-def test_reference_sample_windows(spark):
-    # the seven sample readings of the original job (ids and values as given there)
+def test_sample_readings_windows(spark):
+    # seven sample readings from four sensors, two of them in the same second
     sample = [("temperature_1", 1547718199, 35.8), ("temperature_1", 1547718199, 32.1),
               ("temperature_6", 1547718201, 15.4), ("temperature_7", 1547718202, 6.72),
               ("temperature_10", 1547718205, 38.1), ("temperature_1", 1547718206, 35.1),
