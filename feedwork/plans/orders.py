@@ -27,6 +27,7 @@ from feedwork.operators.orders import (
     order_ids,
 )
 from feedwork.session import new_run_dir
+from feedwork.sources.jdbc import jdbc_options, read_slices, subquery
 from feedwork.sinks.labelled import write_table
 from feedwork.sources.tables import read_table
 
@@ -70,6 +71,22 @@ def order_extract_first_ten(spark: SparkSession, tables_dir: str, out_dir: str |
     return spark.read.parquet(f"{out}/orders")
 
 
+def order_extract_jdbc(spark: SparkSession, url: str, out_dir: str, *, table: str = "orders",
+                       slices: int | None = None, limit: int | None = None, **connection) -> DataFrame:
+    """The order extract over a relational database.
+
+    Only ``id`` and ``source_id`` are selected in the database; the table is
+    read in ``slices`` parallel id ranges (default: the cluster's cores),
+    with bounds measured by the database. ``connection`` holds ``user``,
+    ``password``, ``driver`` and other options; none has a default. The
+    labelled records are written to ``<out_dir>/orders``.
+    """
+    options = jdbc_options(url, subquery(f"SELECT id, source_id FROM {table}"), **connection)
+    source = read_slices(spark, options, "id", slices or spark.sparkContext.defaultParallelism)
+    write_table(extract(source, limit=limit), f"{out_dir}/orders")
+    return spark.read.parquet(f"{out_dir}/orders")
+
+
 def order_extract_full(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                        source: DataFrame | None = None) -> DataFrame:
     """Every order as a labelled envelope row, written as a table."""
@@ -152,14 +169,16 @@ class IncrementalOrderLoad:
     next run repeats its work: nothing is lost or counted twice. The target
     is the committed deltas merged by id, keeping the newest ``updated_at``;
     on equal times the row loaded first stays. :meth:`compact` folds the
-    deltas into a committed snapshot, after which reads start from it.
+    deltas into a committed snapshot, after which reads start from it; a run
+    compacts by itself every ``compact_every`` runs.
     """
 
     COMMIT_SCHEMA = "run_seq long, delta string, high_water_us long, rows long, kind string"
 
-    def __init__(self, spark: SparkSession, target_dir: str):
+    def __init__(self, spark: SparkSession, target_dir: str, compact_every: int | None = 50):
         self.spark = spark
         self.target = target_dir.rstrip("/")
+        self.compact_every = compact_every
 
     def _commits(self) -> DataFrame:
         try:
@@ -196,6 +215,8 @@ class IncrementalOrderLoad:
         if stats["rows"] == 0:
             return 0
         self._commit(run_seq, delta, stats["hw"], stats["rows"], "delta")
+        if self.compact_every and run_seq > 0 and run_seq % self.compact_every == 0:
+            self.compact()
         return stats["rows"]
 
     def _merged(self, commits: list) -> DataFrame:
