@@ -29,6 +29,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -75,6 +76,10 @@ class RangeBuckets:
         return F.when(x < F.lit(self.bounds[mid]), self._range_of(x, lo, mid - 1)).otherwise(
             self._range_of(x, mid, hi))
 
+    def bucketing(self, number: Column) -> Bucketing:
+        """The bucket column of ``number`` together with the bucket count."""
+        return Bucketing(self.bucket(number), self.count)
+
     def bucket(self, number: Column) -> Column:
         if len(self.bounds) < 2:
             return F.lit(0).cast("long")
@@ -88,6 +93,13 @@ class RangeBuckets:
         return (idx * F.lit(self.per_range) + inner).cast("long")
 
 
+class Bucketing(NamedTuple):
+    """A bucket column and an upper bound on its ids."""
+
+    column: Column
+    count: int
+
+
 COARSE_RANGES = 64
 QUANTILE_ACCURACY = 10_000
 
@@ -122,10 +134,14 @@ _AGGS = {
 }
 
 
+PREFIX_FANOUT = 1024
+
+
 def running_aggregate(df: DataFrame, value: Column | str, *, order_by: list[Column | str],
-                      bucket: Column, partition_by: list[str] | tuple[str, ...] = (),
+                      bucket: Column | Bucketing, partition_by: list[str] | tuple[str, ...] = (),
                       how: str = "sum", include_current: bool = True,
-                      out: str = "total") -> DataFrame:
+                      out: str = "total", bucket_count: int | None = None,
+                      prefix_fanout: int = PREFIX_FANOUT) -> DataFrame:
     """Add column ``out``: the running ``how`` ("sum" or "max") of ``value``
     over rows of the same ``partition_by`` key in ``order_by`` order, up to and
     including the row (or strictly before it when ``include_current`` is
@@ -135,8 +151,17 @@ def running_aggregate(df: DataFrame, value: Column | str, *, order_by: list[Colu
     function of the leading order column). For "sum" the result counts a null
     value as 0 and is 0 before the first row; for "max" it is null before the
     first non-null value.
+
+    ``bucket_count`` (an upper bound on the bucket ids; taken from
+    ``bucket`` when it is a :class:`Bucketing`) lets the prefix over bucket
+    totals scale too: with
+    more than ``prefix_fanout`` buckets, that prefix is itself computed by
+    this operator over groups of ``prefix_fanout`` buckets instead of one
+    window over all buckets of a key.
     """
     agg, combine = _AGGS[how]
+    if isinstance(bucket, Bucketing):
+        bucket, bucket_count = bucket.column, bucket.count
     keys = list(partition_by)
     data = df.withColumn(_B, bucket).withColumn(_V, _col(value))
 
@@ -148,12 +173,24 @@ def running_aggregate(df: DataFrame, value: Column | str, *, order_by: list[Colu
     # partitioned by (key, bucket): the aggregate needs no new exchange, and
     # both branches read the same shuffle, so the input is scanned once.
     totals = inner.groupBy(*keys, _B).agg(agg(_V).alias(_T))
-    before = Window.partitionBy(*keys).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
     key_aliases = [f"__key{i}" for i in range(len(keys))]
-    prefix = totals.select(
-        *[F.col(k).alias(a) for k, a in zip(keys, key_aliases)],
-        F.col(_B).alias(_B + "_p"),
-        agg(_T).over(before).alias(_P))
+    if bucket_count is not None and bucket_count > prefix_fanout:
+        # Many buckets: their prefix is a running aggregate of its own, over
+        # groups of buckets, so no single task holds all buckets of a key.
+        level = totals.select(*keys, F.col(_B).alias("__b"), F.col(_T).alias("__t"))
+        group = F.floor(F.col("__b") / F.lit(prefix_fanout)).cast("long")
+        nested = running_aggregate(level, "__t", order_by=["__b"], bucket=group, partition_by=keys,
+                                   how=how, include_current=False, out="__prefix",
+                                   bucket_count=-(-bucket_count // prefix_fanout),
+                                   prefix_fanout=prefix_fanout)
+        prefix = nested.select(*[F.col(k).alias(a) for k, a in zip(keys, key_aliases)],
+                               F.col("__b").alias(_B + "_p"), F.col("__prefix").alias(_P))
+    else:
+        before = Window.partitionBy(*keys).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
+        prefix = totals.select(
+            *[F.col(k).alias(a) for k, a in zip(keys, key_aliases)],
+            F.col(_B).alias(_B + "_p"),
+            agg(_T).over(before).alias(_P))
 
     cond = [F.col(k) == F.col(a) for k, a in zip(keys, key_aliases)] + [F.col(_B) == F.col(_B + "_p")]
     joined = inner.join(prefix, on=cond, how="inner")

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedwork.functions.aggregates import has_nan
-from feedwork.operators.running import running_aggregate
+from feedwork.operators.running import Bucketing, running_aggregate
 
 WINDOW_SECONDS = 10
 WATERMARK_DELAY_SECONDS = 1
@@ -63,7 +63,7 @@ def tumbling_min(readings: DataFrame, key: str = "sensor_id", ts: str = "ts_s",
 
 
 def with_prior_max(readings: DataFrame, *, ts: str, order_by: list[Column | str],
-                   bucket: Column, out: str = "prior_max_ts") -> DataFrame:
+                   bucket: Column | Bucketing, out: str = "prior_max_ts") -> DataFrame:
     """Add ``out``: the largest ``ts`` over rows strictly before each row in
     ``order_by`` order (null for the first row). Spread over buckets of the
     arrival order, so no single task sees the whole feed."""

@@ -57,7 +57,7 @@ def bad_readings(feed: DataFrame) -> DataFrame:
 def arrival_bucket(readings: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET):
     """A bucket column monotone in arrival order ``(received_at, line_id)``."""
     micros = F.unix_micros(F.col("received_at"))
-    return range_buckets(readings, micros, rows_per_bucket).bucket(micros)
+    return range_buckets(readings, micros, rows_per_bucket).bucketing(micros)
 
 
 ARRIVAL_ORDER = ["received_at", "line_id"]

@@ -31,7 +31,7 @@ def tagged_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def emit_bucket(df: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET):
     micros = F.unix_micros(F.col("emitted_at"))
-    return range_buckets(df, micros, rows_per_bucket).bucket(micros)
+    return range_buckets(df, micros, rows_per_bucket).bucketing(micros)
 
 
 def rolling_sum(df: DataFrame, partition_by: list[str] | None = None,

@@ -58,7 +58,7 @@ class CarriedRunningSum:
             prev = self.state.table(upto=batch_id - 1)
             buckets = range_buckets(rows, self.order_number, self.rows_per_bucket)
             running = running_aggregate(rows, "value", order_by=self.order_by,
-                                        bucket=buckets.bucket(self.order_number),
+                                        bucket=buckets.bucketing(self.order_number),
                                         partition_by=self.keys, how="sum", out="__in_batch")
             result = (running.join(prev, self.keys, "left")
                       .withColumn(self.out, F.col("__in_batch") + F.coalesce(F.col(CARRIED), F.lit(0))))

@@ -97,3 +97,16 @@ def test_buckets_stay_even_with_outliers_and_bursts(spark):
     ordered = [r["b"] for r in df.select("o", buckets.bucket(F.col("o")).alias("b")).orderBy("o").collect()]
     assert ordered == sorted(ordered)
     assert all(0 <= b < buckets.count for b in ordered)
+
+
+@pytest.mark.parametrize("how,include_current", [("sum", True), ("max", False)])
+def test_nested_prefix_over_many_buckets(spark, how, include_current):
+    rows = make_rows(300, seed=7)
+    df = spark.createDataFrame(rows, "k string, o long, id long, v int")
+    buckets = range_buckets(df, F.col("o"), 2)
+    assert buckets.count > 4
+    got = running_aggregate(df, "v", order_by=["o", "id"], bucket=buckets.bucket(F.col("o")),
+                            partition_by=["k"], how=how, include_current=include_current,
+                            bucket_count=buckets.count, prefix_fanout=2)
+    result = {r["id"]: r["total"] for r in got.select("id", "total").collect()}
+    assert result == brute_force(rows, how, include_current)
