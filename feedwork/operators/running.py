@@ -81,8 +81,10 @@ class RangeBuckets:
         return Bucketing(self.bucket(number), self.count)
 
     def bucket(self, number: Column) -> Column:
+        """Bucket id of ``number``; a null gets bucket -1, before all others,
+        as ascending order puts nulls first."""
         if len(self.bounds) < 2:
-            return F.lit(0).cast("long")
+            return F.when(number.isNull(), F.lit(-1)).otherwise(F.lit(0)).cast("long")
         ranges = len(self.bounds) - 1
         idx = self._range_of(number, 0, ranges - 1)
         starts = F.array(*[F.lit(float(b)) for b in self.bounds[:-1]])
@@ -90,7 +92,7 @@ class RangeBuckets:
         # Double arithmetic cannot overflow and stays monotone.
         offset = (number.cast("double") - F.element_at(starts, idx + 1)) / F.element_at(widths, idx + 1)
         inner = F.least(F.greatest(F.floor(offset), F.lit(0)), F.lit(self.per_range - 1))
-        return (idx * F.lit(self.per_range) + inner).cast("long")
+        return F.when(number.isNull(), F.lit(-1)).otherwise(idx * F.lit(self.per_range) + inner).cast("long")
 
 
 class Bucketing(NamedTuple):

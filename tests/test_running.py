@@ -110,3 +110,12 @@ def test_nested_prefix_over_many_buckets(spark, how, include_current):
                             bucket_count=buckets.count, prefix_fanout=2)
     result = {r["id"]: r["total"] for r in got.select("id", "total").collect()}
     assert result == brute_force(rows, how, include_current)
+
+
+def test_null_order_values_come_first(spark):
+    rows = [("k", None, 1, 5), ("k", 3, 2, 1), ("k", None, 3, 2), ("k", 1, 4, 10)]
+    df = spark.createDataFrame(rows, "k string, o long, id long, v int")
+    buckets = range_buckets(df, F.col("o"), 1)
+    got = running_aggregate(df, "v", order_by=[F.col("o").asc_nulls_first(), "id"],
+                            bucket=buckets.bucketing(F.col("o")), partition_by=["k"])
+    assert {r["id"]: r["total"] for r in got.collect()} == {1: 5, 3: 7, 4: 17, 2: 18}
