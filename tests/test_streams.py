@@ -215,3 +215,15 @@ def test_replayed_batch_ignores_a_snapshot_that_covers_it(spark, scratch):
     log(spark.createDataFrame([("a", 5)], "k string, v long"), 1)   # compacts up to batch 1
     assert rows(log.table(upto=0), "k", "v") == [("a", 1)]
     assert rows(log.table(), "k", "v") == [("a", 5)]
+
+
+def test_replayed_batch_replaces_only_its_own_rows(spark, scratch):
+    from feedwork.streaming.batches import BatchTables
+
+    tables = BatchTables(spark, scratch)
+    tables.write(spark.createDataFrame([(1,), (2,)], "x long"), "out", 0)
+    tables.write(spark.createDataFrame([(3,)], "x long"), "out", 1)
+    # the same batch written again, as after a failure in the middle of it
+    tables.write(spark.createDataFrame([(3,), (4,)], "x long"), "out", 1)
+    assert rows(tables.read_all("out", "x long")) == [(1,), (2,), (3,), (4,)]
+    assert tables.last_batch("out") == 1
