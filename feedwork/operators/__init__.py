@@ -1,0 +1,2 @@
+"""DataFrame -> DataFrame operators: running aggregates, windows, routing,
+order records, words and reshaping."""

@@ -1,0 +1 @@
+"""Writers: labelled batch tables and streaming file sinks."""

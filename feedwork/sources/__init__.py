@@ -1,0 +1,2 @@
+"""Readers: parquet tables (batch and stream), landed text files, landing
+folders and JDBC sources."""
