@@ -166,12 +166,15 @@ class UpsertLog:
         row = log.orderBy(F.col("upto").desc()).first()
         return (row["upto"], row["path"]) if row else None
 
-    def table(self, upto: int | None = None) -> DataFrame:
-        """The newest row per key (over batches up to ``upto`` when given;
-        a replayed batch reads the table as of the batch before it)."""
+    def rows(self, upto: int | None = None) -> DataFrame:
+        """The newest snapshot's rows plus the updates written after it (up
+        to ``upto``), with their ``batch_id``; a key may appear more than
+        once. Enough for set membership, and cheap to filter: snapshots are
+        sorted by key, so key-range filters skip most of them."""
         schema = as_struct(self.schema)
+        empty = self.spark.createDataFrame([], StructType(list(schema.fields)).add(BATCH_COLUMN, "long"))
         if upto is not None and upto < 0:
-            return self.spark.createDataFrame([], schema)
+            return empty
         snap = self._snapshot(upto)
         updates = self.tables.read_all("updates", schema, with_batch=True)
         if upto is not None:
@@ -180,6 +183,13 @@ class UpsertLog:
             base = self.spark.read.schema(schema).parquet(snap[1]).withColumn(
                 BATCH_COLUMN, F.lit(snap[0]).cast("long"))
             updates = updates.where(F.col(BATCH_COLUMN) > snap[0]).unionByName(base)
+        return updates
+
+    def table(self, upto: int | None = None) -> DataFrame:
+        """The newest row per key (over batches up to ``upto`` when given;
+        a replayed batch reads the table as of the batch before it)."""
+        schema = as_struct(self.schema)
+        updates = self.rows(upto)
         values = [c for c in schema.fieldNames() if c not in self.keys]
         latest = updates.groupBy(*self.keys).agg(F.max_by(F.struct(*values), BATCH_COLUMN).alias("v"))
         return latest.select(*self.keys, *[F.col(f"v.{c}").alias(c) for c in values])
@@ -194,7 +204,9 @@ class UpsertLog:
         if snap is not None and snap[0] >= upto:
             return snap[0]
         path = self.tables.path(f"snapshots/upto={upto}-{uuid.uuid4().hex}")
-        self.table(upto).write.mode("errorifexists").parquet(path)
+        snapshot = self.table(upto)
+        (snapshot.repartitionByRange(self.spark.sparkContext.defaultParallelism, *self.keys)
+         .sortWithinPartitions(*self.keys).write.mode("errorifexists").parquet(path))
         self.spark.createDataFrame([(upto, path)], self.COMMITS).coalesce(1).write.mode("append").parquet(
             self.tables.path("compactions"))
         return upto

@@ -227,3 +227,14 @@ def test_replayed_batch_replaces_only_its_own_rows(spark, scratch):
     tables.write(spark.createDataFrame([(3,), (4,)], "x long"), "out", 1)
     assert rows(tables.read_all("out", "x long")) == [(1,), (2,), (3,), (4,)]
     assert tables.last_batch("out") == 1
+
+
+def test_log_rows_span_snapshot_and_later_batches(spark, scratch):
+    from feedwork.streaming.batches import UpsertLog
+
+    log = UpsertLog(spark, scratch, ["seq"], "seq bigint", compact_every=2)
+    for batch_id, seqs in enumerate([[5, 1], [9], [3, 7], [2]]):
+        log(spark.createDataFrame([(s,) for s in seqs], "seq bigint"), batch_id)
+    assert sorted(r["seq"] for r in log.rows().collect()) == [1, 2, 3, 5, 7, 9]
+    assert sorted(r["seq"] for r in log.rows(upto=1).collect()) == [1, 5, 9]
+    assert sorted(r["seq"] for r in log.rows().where("seq BETWEEN 2 AND 6").collect()) == [2, 3, 5]
