@@ -60,6 +60,12 @@ def order_ids(orders: DataFrame, id_col: str = "id", source_col: str = "source_i
         F.coalesce(F.col(source_col).cast("bigint"), F.lit(0).cast("bigint")).alias("source_id"))
 
 
+def first_orders(ids: DataFrame, n: int) -> DataFrame:
+    """The ``n`` orders with the lowest ids. Spark runs ``orderBy + limit``
+    as a top-``n`` per task and a merge of at most ``n`` rows per task."""
+    return ids.orderBy("id").limit(n)
+
+
 def record_columns(ids: DataFrame) -> list[Column]:
     """The 24 record fields built from ``id`` and ``source_id``; the rest
     take their defaults."""

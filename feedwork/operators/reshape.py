@@ -13,3 +13,11 @@ def key_value(df: DataFrame, key: Column | str, value: Column | str, keep: list[
     k = F.col(key) if isinstance(key, str) else key
     v = F.col(value) if isinstance(value, str) else value
     return df.select(*(keep or []), k.alias("key"), v.alias("value"))
+
+
+def distinct_rows(df: DataFrame, *exprs: Column | str) -> DataFrame:
+    """The set of values of ``exprs`` over ``df``, compared by value (a null
+    forms its own value). A partial/final aggregate: each task reduces its
+    rows before the shuffle, so a value held by a third of all rows costs
+    one row per task."""
+    return df.select(*exprs).distinct()

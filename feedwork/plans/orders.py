@@ -20,12 +20,14 @@ from feedwork.operators.orders import (
     ORDER_SOURCE_LABEL,
     ZERO_DEFAULT_FIELDS,
     envelope,
+    first_orders,
     flat_record,
     flatten_envelope,
     full_record,
     nest_record,
     order_ids,
 )
+from feedwork.operators.reshape import distinct_rows
 from feedwork.session import new_run_dir
 from feedwork.sources.jdbc import jdbc_options, read_slices, subquery
 from feedwork.sinks.labelled import write_table
@@ -54,7 +56,7 @@ def extract(source: DataFrame, limit: int | None = None, clock_ms: int | None =
     """
     ids = order_ids(source)
     if limit is not None:
-        ids = ids.orderBy("id").limit(limit)
+        ids = first_orders(ids, limit)
     return flatten_envelope(envelope(nest_record(flat_record(ids)), clock_ms), label)
 
 
@@ -126,7 +128,7 @@ def order_scan_bound_source(spark: SparkSession, tables_dir: str,
 
 def distinct_source_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The distinct source ids by value (null once if present)."""
-    return orders_source(spark, tables_dir).select("source_id").distinct()
+    return distinct_rows(orders_source(spark, tables_dir), "source_id")
 
 
 def order_source_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
