@@ -55,3 +55,32 @@ def test_routes_are_disjoint_and_cover_the_matches(spark):
     unmatched = tagged.tag_unmatched(spark, folder, out_dir=os.path.join(folder, "u"))
     assert routed.count() + unmatched.count() == 200
     assert routed.select("event_id").intersect(unmatched.select("event_id")).count() == 0
+
+
+SENSOR_SCHEMA = "line_id bigint, received_at timestamp, source_file string, line string"
+readings = st.tuples(st.sampled_from(["a", "b", "A"]), st.integers(95, 140),
+                     st.sampled_from(["1.5", "-2", "NaN", "0", "x"])).map(lambda t: f"{t[0]},{t[1]},{t[2]}")
+
+
+@settings(max_examples=3, deadline=None, suppress_health_check=list(HealthCheck))
+@given(lines=st.lists(readings, min_size=1, max_size=30), cuts=st.lists(st.integers(0, 30), max_size=2))
+def test_window_stream_equals_batch_for_any_deliveries(spark, lines, cuts):
+    from feedwork.operators.windows import tumbling_min
+    from feedwork.plans.sensors import valid_readings, with_late_flag
+    from feedwork.streaming.windows import start_window_min_exact
+
+    scratch = tempfile.mkdtemp(prefix="feedwork-prop-")
+    landing, root = os.path.join(scratch, "landing"), os.path.join(scratch, "run")
+    data = [(i + 1, T0 + dt.timedelta(seconds=i), "f", line) for i, line in enumerate(lines)]
+    bounds = sorted({0, len(data), *[min(c, len(data)) for c in cuts]})
+    job = None
+    for lo, hi in zip(bounds, bounds[1:]):
+        spark.createDataFrame(data[lo:hi], SENSOR_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+        job = start_window_min_exact(spark, landing_stream(spark, landing, SENSOR_SCHEMA), root, rows_per_bucket=4)
+    feed = spark.createDataFrame(data, SENSOR_SCHEMA)
+    batch = tumbling_min(with_late_flag(valid_readings(feed), rows_per_bucket=3).where(~F.col("late")))
+
+    def as_set(df):
+        return sorted((r[0], r[1], "nan" if r[3] != r[3] else r[3]) for r in df.collect())
+
+    assert as_set(job.result()) == as_set(batch)
