@@ -20,14 +20,20 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """The same table read as a stream.
 
-    A file stream watches a folder, so the folder is read with a glob that
-    keeps only this table's files. Known tables use their declared schema;
-    others take it from the parquet footer. New files matching the glob are
-    picked up in later micro-batches.
+    A table stored as a folder of parquet parts is streamed from that
+    folder. A table stored as one file sits among other tables, and a file
+    stream watches a folder, so the enclosing folder is read with a glob
+    that keeps only this table's files. Known tables use their declared
+    schema; others take it from the parquet footer. New files are picked up
+    in later micro-batches.
     """
-    schema = TABLES.get(name) or read_table(spark, tables_dir, name).schema
-    reader = (spark.readStream.schema(schema)
-              .option("pathGlobFilter", f"{name}.parquet"))
+    batch = read_table(spark, tables_dir, name)
+    schema = TABLES.get(name) or batch.schema
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(tables_dir)
+    files = batch.inputFiles()
+    single_file = len(files) == 1 and files[0].rstrip("/").endswith(f"/{name}.parquet")
+    if single_file:
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
+    return reader.parquet(table_path(tables_dir, name))

@@ -238,3 +238,24 @@ def test_log_rows_span_snapshot_and_later_batches(spark, scratch):
     assert sorted(r["seq"] for r in log.rows().collect()) == [1, 2, 3, 5, 7, 9]
     assert sorted(r["seq"] for r in log.rows(upto=1).collect()) == [1, 5, 9]
     assert sorted(r["seq"] for r in log.rows().where("seq BETWEEN 2 AND 6").collect()) == [2, 3, 5]
+
+
+def test_stream_table_reads_file_or_folder_tables(spark, scratch):
+    from feedwork.sources.tables import stream_table
+
+    single, folder = os.path.join(scratch, "single"), os.path.join(scratch, "folder")
+    # one table stored as a single file next to another table
+    land(spark, os.path.join(scratch, "tmp1"), STORE_SCHEMA, sales_rows(["a,1,1", "b,2,2"]))
+    part = [f for f in os.listdir(os.path.join(scratch, "tmp1")) if f.endswith(".parquet")][0]
+    os.makedirs(single)
+    with open(os.path.join(scratch, "tmp1", part), "rb") as src, \
+            open(os.path.join(single, "store_feed.parquet"), "wb") as dst:
+        dst.write(src.read())
+    land(spark, os.path.join(single, "other.parquet"), STORE_SCHEMA, sales_rows(["zzz"]))
+    # and as a folder of parts
+    land(spark, os.path.join(folder, "store_feed.parquet"), STORE_SCHEMA, sales_rows(["c,3,3"]))
+    land(spark, os.path.join(folder, "store_feed.parquet"), STORE_SCHEMA, sales_rows(["d,4,4"], start=1))
+    for tables_dir, want in [(single, ["a,1,1", "b,2,2"]), (folder, ["c,3,3", "d,4,4"])]:
+        got = jobs.start_landing(spark, stream_table(spark, tables_dir, "store_feed"),
+                                 os.path.join(tables_dir + "-run"), ["line_id", "received_at", "line"])
+        assert sorted(r["line"] for r in got.collect()) == want
