@@ -49,6 +49,7 @@ JOBS = {
     "sensor_window_min_batched_watermark": streams.sensor_window_min_batched_watermark,
     "sensor_window_min_merge": streams.sensor_window_min_merge,
     "sensor_feed_ingest": streams.sensor_feed_ingest,
+    "text_line_scan": words.text_line_scan,
     "split_words": words.split_words_job,
     "word_pairs": words.word_pairs_job,
     "word_pairs_strict": words.word_pairs_strict,
@@ -84,7 +85,8 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="feedwork", description=__doc__,
                                      formatter_class=argparse.RawDescriptionHelpFormatter)
     parser.add_argument("job", nargs="?", default=DEFAULT_JOB, help="job name (see --list)")
-    parser.add_argument("--tables", help="folder holding <table>.parquet files")
+    parser.add_argument("--tables", help="folder holding <table>.parquet files "
+                        "(for text_line_scan: the folder the text files land in)")
     parser.add_argument("--master", default="local[*]")
     parser.add_argument("--show", type=int, default=20, help="rows to print")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
