@@ -185,11 +185,16 @@ class UpsertLog:
             updates = updates.where(F.col(BATCH_COLUMN) > snap[0]).unionByName(base)
         return updates
 
-    def table(self, upto: int | None = None) -> DataFrame:
+    def table(self, upto: int | None = None, only: DataFrame | None = None) -> DataFrame:
         """The newest row per key (over batches up to ``upto`` when given;
-        a replayed batch reads the table as of the batch before it)."""
+        a replayed batch reads the table as of the batch before it). With
+        ``only`` (a frame of key columns), just those keys: the log rows are
+        cut down by a semi join before they are merged, so the merge shuffles
+        only the rows of those keys."""
         schema = as_struct(self.schema)
         updates = self.rows(upto)
+        if only is not None:
+            updates = updates.join(only.select(*self.keys).distinct(), self.keys, "left_semi")
         values = [c for c in schema.fieldNames() if c not in self.keys]
         latest = updates.groupBy(*self.keys).agg(F.max_by(F.struct(*values), BATCH_COLUMN).alias("v"))
         return latest.select(*self.keys, *[F.col(f"v.{c}").alias(c) for c in values])

@@ -55,7 +55,7 @@ class CarriedRunningSum:
     def __call__(self, batch_df: DataFrame, batch_id: int) -> None:
         rows = self.prepare(batch_df, batch_id).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            prev = self.state.table(upto=batch_id - 1)
+            prev = self.state.table(upto=batch_id - 1, only=rows)
             buckets = range_buckets(rows, self.order_number, self.rows_per_bucket)
             running = running_aggregate(rows, "value", order_by=self.order_by,
                                         bucket=buckets.bucketing(self.order_number),

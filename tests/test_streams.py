@@ -259,3 +259,13 @@ def test_stream_table_reads_file_or_folder_tables(spark, scratch):
         got = jobs.start_landing(spark, stream_table(spark, tables_dir, "store_feed"),
                                  os.path.join(tables_dir + "-run"), ["line_id", "received_at", "line"])
         assert sorted(r["line"] for r in got.collect()) == want
+
+
+def test_log_table_for_some_keys(spark, scratch):
+    from feedwork.streaming.batches import UpsertLog
+
+    log = UpsertLog(spark, scratch, ["k"], "k string, v long", compact_every=2)
+    for batch_id, data in enumerate([[("a", 1), ("b", 1)], [("a", 2)], [("c", 3)]]):
+        log(spark.createDataFrame(data, "k string, v long"), batch_id)
+    wanted = spark.createDataFrame([("a",), ("c",), ("zz",)], "k string")
+    assert rows(log.table(only=wanted), "k", "v") == [("a", 2), ("c", 3)]
