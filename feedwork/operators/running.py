@@ -106,11 +106,18 @@ COARSE_RANGES = 64
 QUANTILE_ACCURACY = 10_000
 
 
+# Fewest rows worth a bucket of their own.
+MIN_ROWS_PER_BUCKET = 1_000
+
+
 def range_buckets(df: DataFrame, number: Column,
                   rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> RangeBuckets:
     """Measure ``number`` (one aggregate: min, max, count and approximate
     quantiles) and size buckets of about ``rows_per_bucket`` rows. Only a
-    few dozen scalars reach the driver."""
+    few dozen scalars reach the driver.
+
+    Small inputs still get about two buckets per core (each of at least
+    ``MIN_ROWS_PER_BUCKET`` rows), so that their windows use every core."""
     probs = [i / COARSE_RANGES for i in range(1, COARSE_RANGES)]
     row = df.select(number.alias("n")).agg(
         F.min("n").alias("lo"), F.max("n").alias("hi"), F.count("n").alias("c"),
@@ -118,7 +125,9 @@ def range_buckets(df: DataFrame, number: Column,
     lo, hi, c = row["lo"], row["hi"], row["c"]
     if lo is None or c == 0:
         return RangeBuckets((0,), (), 1)
-    n_buckets = max(1, math.ceil(c / max(1, rows_per_bucket)))
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    spread = min(2 * cores, c // MIN_ROWS_PER_BUCKET)
+    n_buckets = max(1, math.ceil(c / max(1, rows_per_bucket)), spread)
     inner = sorted({q for q in (row["q"] or []) if q is not None and lo < q <= hi})
     if n_buckets <= len(inner):
         # fewer buckets than quantile cuts: keep evenly spaced cuts only
