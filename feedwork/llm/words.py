@@ -58,19 +58,22 @@ SPACES = separators(WHITE_SPACE)
 class Words:
     """The words of the rows ``first`` to ``last`` (exclusive) of a column.
 
-    ``rows[i]`` to ``rows[i + 1]`` are the words of row ``first + i``.
+    ``rows[i]`` to ``rows[i + 1]`` are the words of row ``first + i``. If
+    asked for, ``begins`` holds the hashes of the words' first letters.
     """
 
     first: int
     last: int
     hashes: np.ndarray
     rows: np.ndarray
+    begins: np.ndarray | None = None
 
 
-def word_slices(texts: pa.Array, between: np.ndarray = SPACES) -> Iterator[Words]:
+def word_slices(texts: pa.Array, between: np.ndarray = SPACES, letters: int = 0) -> Iterator[Words]:
     """The hashed words of a string column, A-Z lower-cased, in slices of
     about a megabyte; a longer text is a slice by itself. Null texts have no
-    words. ``between`` marks the bytes that separate words."""
+    words. ``between`` marks the bytes that separate words; ``letters`` asks for
+    hashes of so many first letters too."""
     texts = texts.cast(pa.large_string()).fill_null("")
     _, offsets, data = texts.buffers()
     ends = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
@@ -78,13 +81,13 @@ def word_slices(texts: pa.Array, between: np.ndarray = SPACES) -> Iterator[Words
     first = 0
     while first < len(texts):
         last = max(first + 1, int(np.searchsorted(ends, ends[first] + SLICE_BYTES, "right")) - 1)
-        yield hashed(codes[ends[first] : ends[last]], ends[first : last + 1] - ends[first], first, last, between)
+        yield hashed(codes[ends[first] : ends[last]], ends[first : last + 1] - ends[first], first, last, between, letters)
         first = last
 
 
-def hashed(codes: np.ndarray, rows: np.ndarray, first: int, last: int, between: np.ndarray) -> Words:
+def hashed(codes: np.ndarray, rows: np.ndarray, first: int, last: int, between: np.ndarray, letters: int) -> Words:
     if not len(codes):
-        return Words(first, last, np.zeros(0, np.uint64), np.zeros(len(rows), np.int64))
+        return Words(first, last, np.zeros(0, np.uint64), np.zeros(len(rows), np.int64), np.zeros(0, np.uint64))
     inside = np.zeros(len(codes) + 2, bool)
     np.logical_not(between[codes], out=inside[1:-1])
     breaks = np.zeros(len(codes) + 1, bool)
@@ -94,7 +97,12 @@ def hashed(codes: np.ndarray, rows: np.ndarray, first: int, last: int, between:
     up, down = powers_to(len(codes))
     sums = np.zeros(len(codes) + 1, np.uint64)
     np.cumsum(BYTE_CODES[codes] * up, out=sums[1:])
-    return Words(first, last, mix((sums[stops] - sums[starts]) * down[starts]), np.searchsorted(starts, rows))
+    found = Words(first, last, mix((sums[stops] - sums[starts]) * down[starts]), np.searchsorted(starts, rows))
+    if letters:
+        characters = np.append(np.flatnonzero(codes & 0xC0 != 0x80), [len(codes)] * letters)
+        ends = np.minimum(stops, characters[np.searchsorted(characters, starts) + letters])
+        found.begins = mix((sums[ends] - sums[starts]) * down[starts])
+    return found
 
 
 def grams(hashes: np.ndarray, n: int) -> np.ndarray:
