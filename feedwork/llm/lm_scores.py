@@ -30,7 +30,7 @@ BYTES_PER_TOKEN = 4
 BITS_SET = 0.35
 # How many words of evidence the one-word estimate counts for.
 PRIOR_WORDS = 50.0
-SEGMENT_GRAMS = 1 << 22
+SEGMENT_GRAMS = 1 << 21
 # No more words than this can each make up a 2^21st of all tokens.
 FREQUENT_SHARE = 1 << 21
 
@@ -114,10 +114,10 @@ def counted(batches: Iterator[pa.RecordBatch], kinds) -> Iterator[tuple[np.ndarr
             found = kinds(*tokens_of(words, words.rows))
             parts.append((found, np.ones(len(found), np.int64)))
             held += len(found)
-            if held >= 2 * SEGMENT_GRAMS:
+            if held >= SEGMENT_GRAMS:
                 parts = [merged(parts)]
                 held = len(parts[0][0])
-                if held >= SEGMENT_GRAMS:
+                if held >= SEGMENT_GRAMS // 2:
                     yield parts.pop()
                     held = 0
     if parts:
