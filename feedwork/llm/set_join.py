@@ -183,7 +183,8 @@ def join_alike(spark: SparkSession, documents: DataFrame, width: int, percent: i
             found = pa.array([s.tobytes() for s in shingle_sets(batch["text"], width)], pa.binary())
             yield batch.drop_columns(["text"]).append_column("shingles", found)
 
-    loaded = texts.join(members, "doc_id").mapInArrow(load, "doc_id long, family long, blocks int, block int, shingles binary")
+    # Members grow with the texts, so they are never sent to every worker.
+    loaded = texts.join(members.hint("merge"), "doc_id").mapInArrow(load, "doc_id long, family long, blocks int, block int, shingles binary")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     met = loaded.withColumn("other", other).select("family", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "doc_id", "shingles")
 
