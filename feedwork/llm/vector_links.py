@@ -36,7 +36,7 @@ def principal_axes(classes: DataFrame, length: int) -> np.ndarray:
     """Orthogonal axes, those of greatest variance first, from a sample."""
     sample = classes.orderBy(F.xxhash64("vec_id")).limit(AXES_SAMPLE).select("embedding").toArrow()
     units = directions(matrix(sample["embedding"].combine_chunks(), length))
-    return np.linalg.svd(units - units.mean(axis=0), full_matrices=True)[2].T if 1 < len(units) else np.eye(length)
+    return np.linalg.eigh(np.cov(units.T).reshape(length, length))[1][:, ::-1] if len(units) > 1 else np.eye(length)
 
 
 def apart(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:
