@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 # An optional sign and ASCII digits, nothing else (\z: no trailing newline).
 SIGNED_DIGITS = r"\A[+-]?[0-9]+\z"
 # A decimal number with optional sign, point and exponent, or NaN / Infinity.
-DECIMAL_NUMBER = r"[+-]?(NaN|Infinity|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)"
+DECIMAL_NUMBER = r"[+-]?(NaN|Infinity|([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?)"
 # Characters up to U+0020, stripped from both ends of a reading value.
 BLANKS = "".join(chr(c) for c in range(0x21))
 
@@ -35,6 +35,9 @@ SALE_LINE = r"(?s)\A[^,]*,[+-]?[0-9]+(,.*)?\z"
 READING_LINE = (r"(?s)\A[^,]*,[+-]?[0-9]+,[\x00-\x20]*" + DECIMAL_NUMBER
                 + r"[\x00-\x20]*(,.*)?\z")
 
+# Timestamps count microseconds in 64 bits.
+LAST_SECOND = 2**63 // 1_000_000 - 1
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -115,3 +118,9 @@ def parse_reading(line: Column | str) -> Column:
         F.when(valid, reading_value(line)).alias("value"),
         valid.alias("valid"),
     )
+
+
+def event_time(seconds: Column | str) -> Column:
+    """Epoch seconds as a timestamp; null beyond what a timestamp can hold."""
+    seconds = _col(seconds)
+    return F.when(seconds.between(-LAST_SECOND, LAST_SECOND), F.timestamp_seconds(seconds))

@@ -194,7 +194,7 @@ def running_aggregate(df: DataFrame, value: Column | str, *, order_by: list[Colu
             F.col(_B).alias(_B + "_p"),
             agg(_T).over(before).alias(_P))
 
-    cond = [F.col(k) == F.col(a) for k, a in zip(keys, key_aliases)] + [F.col(_B) == F.col(_B + "_p")]
+    cond = [F.col(k).eqNullSafe(F.col(a)) for k, a in zip(keys, key_aliases)] + [F.col(_B) == F.col(_B + "_p")]
     joined = inner.join(prefix, on=cond, how="inner")
     return (joined.withColumn(out, combine(F.col(_P), F.col(_I)))
             .drop(_B, _V, _I, _P, _B + "_p", *key_aliases))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from feedwork.functions.checks import fail_unless
 from feedwork.functions.lines import (
+    event_time,
     parse_reading,
     reading_is_valid,
     reading_seconds,
@@ -26,7 +27,7 @@ from feedwork.operators.reshape import key_value
 from feedwork.operators.running import DEFAULT_ROWS_PER_BUCKET, range_buckets, running_aggregate
 from feedwork.operators.windows import late_flag, tumbling_min, window_start, with_prior_max
 from feedwork.session import new_run_dir
-from feedwork.sinks.labelled import write_table
+from feedwork.sinks.labelled import all_or_nothing, write_table
 from feedwork.sources.tables import read_table
 
 FEED = "sensor_feed"
@@ -89,7 +90,7 @@ def sensor_readings_clean(spark: SparkSession, tables_dir: str, out_dir: str | N
     out = out_dir or new_run_dir(spark, "sensor_readings_clean")
     clean = valid_readings(feed).select(
         "line_id", "received_at", "sensor_id", "ts_s",
-        F.timestamp_seconds("ts_s").alias("event_time"), "value")
+        event_time("ts_s").alias("event_time"), "value")
     write_table(clean, f"{out}/readings")
     write_table(bad_readings(feed), f"{out}/quarantine")
     return spark.read.parquet(f"{out}/readings")
@@ -109,8 +110,9 @@ def parse_readings_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
     feed = parsed_readings(read_table(spark, tables_dir, FEED))
     message = F.concat(F.lit("bad reading line "), F.col("line_id").cast("string"),
                        F.lit(": '"), F.col("line"), F.lit("'"))
-    return (feed.where(fail_unless(F.col("reading.valid"), message))
-            .select("line_id", "reading.sensor_id", "reading.ts_s", "reading.value"))
+    checked = feed.where(fail_unless(F.col("reading.valid"), message))
+    return all_or_nothing(spark, "parse_readings_strict", checked.select(
+        "line_id", "reading.sensor_id", "reading.ts_s", "reading.value"))
 
 
 def sensor_key_value(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -124,7 +126,7 @@ def sensor_event_time(spark: SparkSession, tables_dir: str,
     """Each valid reading with its event time and the watermark in force
     after it arrives (largest event time so far minus 1 s), in ms."""
     feed = read_table(spark, tables_dir, FEED)
-    readings = valid_readings(feed).withColumn("event_ms", F.col("ts_s") * F.lit(1000))
+    readings = valid_readings(feed).withColumn("event_ms", F.try_multiply(F.col("ts_s"), F.lit(1000)))
     running = running_aggregate(readings, "event_ms", order_by=ARRIVAL_ORDER,
                                 bucket=arrival_bucket(feed, rows_per_bucket),
                                 how="max", out="max_event_ms")

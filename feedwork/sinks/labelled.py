@@ -8,10 +8,12 @@ micro-batch's files visible exactly once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from feedwork.session import new_run_dir
+
 
 def labelled(df: DataFrame, label: str | None) -> DataFrame:
     """Put a constant ``label`` column first (no-op for ``None``)."""
@@ -50,3 +52,11 @@ def write_stream(df: DataFrame, path: str, checkpoint: str, *, label: str | None
     elif available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
+
+
+def all_or_nothing(spark: SparkSession, job: str, df: DataFrame) -> DataFrame:
+    """The rows of ``df``, once all of them are written: a failing row leaves
+    nothing to read, however few rows the reader wants."""
+    path = f"{new_run_dir(spark, job)}/rows"
+    write_table(df, path)
+    return spark.read.parquet(path)

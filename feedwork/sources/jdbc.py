@@ -41,9 +41,9 @@ def column_bounds(spark: SparkSession, options: dict[str, str], column: str) ->
     probe["dbtable"] = subquery(
         f"SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {options['dbtable']}", "bounds")
     row = spark.read.format("jdbc").options(**probe).load().first()
-    if row is None or row["lo"] is None:
+    if row is None or row[0] is None:
         return None
-    return int(row["lo"]), int(row["hi"])
+    return int(row[0]), int(row[1])
 
 
 def read_slices(spark: SparkSession, options: dict[str, str], column: str,

@@ -33,7 +33,7 @@ from feedwork.operators.windows import (
     window_partials,
     window_start,
 )
-from feedwork.functions.lines import reading_is_valid
+from feedwork.functions.lines import event_time, reading_is_valid
 from feedwork.plans.sensors import bad_readings, reading_columns, valid_readings, with_late_flag
 from feedwork.sinks.labelled import write_stream
 from feedwork.streaming.batches import BatchTables, UpsertLog, await_done, run_each_batch, state_partitions
@@ -140,7 +140,7 @@ def start_window_min_watermark(feed: DataFrame, root: str, available_now: bool =
                                processing_time: str | None = None, partitions: int | None = None):
     """Window minimum with Spark's own watermark (1 s), append mode: each
     window is written once the watermark passes its end."""
-    readings = valid_readings(feed).withColumn("event_time", F.timestamp_seconds("ts_s"))
+    readings = valid_readings(feed).withColumn("event_time", event_time("ts_s"))
     windows = (readings.withWatermark("event_time", f"{WATERMARK_DELAY_SECONDS} seconds")
                .groupBy("sensor_id", F.window("event_time", f"{WINDOW_SECONDS} seconds"))
                .agg(F.min("value").alias("min_value"), has_nan("value").alias("has_nan")))

@@ -155,3 +155,10 @@ def test_nan_min(spark):
     assert math.isnan(got["a"])
     assert got["b"] == -1.0
     assert got["c"] == 0.0
+
+
+def test_event_times_beyond_the_range_are_null(spark):
+    from feedwork.functions.lines import event_time
+
+    seconds = spark.createDataFrame([(0,), (99999999999999,), (9223372036854775807,), (-9223372036854775808,)], "s long")
+    assert [r[0] for r in seconds.select(event_time("s").isNull()).collect()] == [False, True, True, True]

@@ -26,17 +26,12 @@ def test_window_edges_and_nan(spark):
     assert len(got) == 4
 
 
-def test_sample_readings_windows(spark):
-    # seven sample readings from four sensors, two of them in the same second
-    sample = [("temperature_1", 1547718199, 35.8), ("temperature_1", 1547718199, 32.1),
-              ("temperature_6", 1547718201, 15.4), ("temperature_7", 1547718202, 6.72),
-              ("temperature_10", 1547718205, 38.1), ("temperature_1", 1547718206, 35.1),
-              ("temperature_1", 1547718299, 31.0)]
-    df = spark.createDataFrame(sample, "sensor_id string, ts_s long, value double")
+def test_lowest_reading_per_sensor_and_window(spark):
+    readings = [("cellar", 1000, 12.5), ("cellar", 1009, 11.25), ("cellar", 1010, 14.0), ("attic", 1004, 27.5),
+                ("attic", 1019, 26.0), ("attic", 1012, 29.75)]
+    df = spark.createDataFrame(readings, "sensor_id string, ts_s long, value double")
     got = rows(tumbling_min(df), "sensor_id", "window_start", "min_value")
-    assert got == [("temperature_1", 1547718190, 32.1), ("temperature_1", 1547718200, 35.1),
-                   ("temperature_1", 1547718290, 31.0), ("temperature_10", 1547718200, 38.1),
-                   ("temperature_6", 1547718200, 15.4), ("temperature_7", 1547718200, 6.72)]
+    assert got == [("attic", 1000, 27.5), ("attic", 1010, 26.0), ("cellar", 1000, 11.25), ("cellar", 1010, 14.0)]
 
 
 def _arrivals(spark, readings):
