@@ -5,11 +5,13 @@ one order of all shingles, so near copies share most of their way from the
 root; a traversal counts the overlap of a shared stretch once for all sets
 below it and leaves out subtrees too short to reach the required overlap.
 
-Only sets that might be alike need to meet in one tree. Two sets that differ
-in at most d shingles agree exactly in one of d + 1 parts of a hash-dealt
-universe. Sets that agree in a part are therefore drawn into one family, and
-each family gets its trees; large families are cut into blocks, and every
-pair of blocks is joined by a task of its own.
+Only sets that might be alike need to meet in one tree. Alike sets have several
+of their lowest shingles in common (see ``low_shingles``), and at least one of
+these is among the rarest that each of them shares with others. Sets are drawn
+into one family by such rare shingles alone, so lines and passages that many
+texts repeat don't tie strangers together. Each family gets its trees; large
+families are cut into blocks, and every pair of blocks is joined by a task of
+its own.
 """
 
 from __future__ import annotations
@@ -26,9 +28,9 @@ from feedwork.llm.scratch import Scratch
 from feedwork.llm.words import grams, mix, word_slices
 from feedwork.sources.tables import read_table
 
-# Sets are compared within brackets of size, each half as wide as its start.
-BRACKET = 1.5
-BLOCK_SETS = 128
+# A block holds about so many sets, or fewer if these have more shingles.
+BLOCK_SETS = 1024
+BLOCK_SHINGLES = 1 << 19
 SEEDS = np.array([0xA0761D6478BD642F, 0xE7037ED1A0B428DB], np.uint64)
 
 
@@ -41,29 +43,20 @@ def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
             yield np.unique(found[a : b - width + 1] if b - a >= width else grams(words.hashes[a:b], b - a) if b > a else found[:0])
 
 
-def part_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """Keys of the parts in which alike sets must agree at least once.
+def low_shingles(shingles: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
+    """The lowest shingles of a sorted set, and how many of them an alike set
+    has among its own at least.
 
-    A set uses its own bracket, and the next one too if larger sets there can
-    be alike. Each bracket has more parts than its sets can differ in
-    shingles, by a few: these make up for empty parts, which would draw
-    strangers together. Sets with still more empty parts use those as well.
+    A set of n shingles has at most ``spare`` that an alike one lacks. So its
+    lowest spare + k contain k of the common ones, the same k for both sets.
+    Here k grows with the set, and the smallest partner has the smallest k.
     """
-    n, keys = len(shingles), []
-    bracket = int(np.log(n) / np.log(BRACKET)) if n else 0
-    while n and BRACKET**bracket <= n * 100 / percent:
-        largest = BRACKET ** (bracket + 1)
-        differing = int(2 * largest * (100 - percent) / (100 + percent))
-        if differing and BRACKET ** (bracket + 1) > n * percent / 100:
-            spare = 2 + differing // 32
-            parts = differing + 1 + spare
-            sums, place = np.zeros(parts, np.uint64), (mix(shingles ^ SEEDS[0]) % np.uint64(parts)).astype(np.int64)
-            np.add.at(sums, place, mix(shingles))
-            filled = np.bincount(place, minlength=parts) > 0
-            own = mix(sums ^ mix(np.arange(parts, dtype=np.uint64) + np.uint64(bracket << 32)))
-            keys.append(own[filled] if parts - filled.sum() <= spare else own)
-        bracket += 1
-    return np.concatenate(keys) if keys else np.zeros(0, np.uint64)
+    def spare(n: int) -> int:
+        return n * (100 - percent) // 100
+
+    n = len(shingles)
+    smallest = -(-n * percent // 100)
+    return shingles[: spare(n) + spare(n) // 2 + 1], spare(smallest) // 2 + 1
 
 
 def alike_in_trees(stored: list[np.ndarray], probes: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
@@ -141,10 +134,19 @@ def whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator
 
 
 def families(scratch: Scratch, sets: DataFrame) -> DataFrame:
-    """Sets that may be alike, drawn together: doc_id, family."""
-    keys = sets.select("doc_id", F.explode("keys").alias("key"))
-    firsts = scratch.save(keys.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).filter("first < last").select("key", "first"))
-    links = keys.join(firsts, "key").filter("doc_id <> first").select(F.col("doc_id").alias("a"), F.col("first").alias("b")).distinct()
+    """Sets that may be alike, drawn together: doc_id, family.
+
+    Of the low shingles that a set shares with any other, ``needed`` are common
+    with each alike set. Counted from the rarest, the first of these comes
+    before the last needed - 1, for both sets alike.
+    """
+    keys = sets.select("doc_id", "needed", F.explode("low").alias("key"))
+    shared = scratch.save(keys.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1"))
+    ranked = keys.join(shared, "key").groupBy("doc_id", "needed").agg(F.sort_array(F.collect_list(F.struct("n", "key"))).alias("found"))
+    rarest = F.slice("found", F.lit(1), F.size("found") - F.col("needed") + 1)
+    drawn = scratch.save(ranked.filter("size(found) >= needed").select("doc_id", F.explode(rarest).alias("rare")).select("doc_id", "rare.key"))
+    firsts = drawn.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).filter("first < last").select("key", "first")
+    links = drawn.join(firsts, "key").filter("doc_id <> first").select(F.col("doc_id").alias("a"), F.col("first").alias("b")).distinct()
     return connected_components(scratch, links).select(F.col("node").alias("doc_id"), F.col("component").alias("family"))
 
 
@@ -163,20 +165,25 @@ def join_alike(spark: SparkSession, documents: DataFrame, width: int, percent: i
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, digests, keys = [], [], []
+            sizes, digests, low, needed = [], [], [], []
             for shingles in shingle_sets(batch["text"], width):
                 sizes.append(len(shingles))
                 digests.append(np.array([mix(shingles ^ s).sum() for s in SEEDS], np.uint64).tobytes())
-                keys.append(part_keys(shingles, percent).view(np.int64))
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(keys, pa.list_(pa.int64()))], ["doc_id", "n_shingles", "digest", "keys"])
+                lowest, common = low_shingles(shingles, percent)
+                low.append(lowest.view(np.int64))
+                needed.append(common)
+            columns = [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(low, pa.list_(pa.int64())), pa.array(needed, pa.int32())]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "digest", "low", "needed"])
 
-    sets = scratch.save(texts.mapInArrow(describe, "doc_id long, n_shingles long, digest binary, keys array<long>"))
+    sets = scratch.save(texts.mapInArrow(describe, "doc_id long, n_shingles long, digest binary, low array<long>, needed int"))
     sizes = sets.groupBy("doc_id").agg(F.max(F.struct("n_shingles", "digest")).alias("set")).select("doc_id", "set.*")
     # Equal sets go into the trees once, under the smallest id.
     classes = scratch.save(sizes.filter("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("class")))
-    members = families(scratch, sets).join(classes, F.col("doc_id") == F.col("class"), "left_semi")
-    counts = members.groupBy("family").agg(F.ceil(F.count("*") / BLOCK_SETS).cast("int").alias("blocks"), F.count("*").alias("n"))
-    members = scratch.save(members.join(counts.filter("n > 1"), "family").select("doc_id", "family", "blocks", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int").alias("block")))
+    single = sets.join(classes.hint("merge"), F.col("doc_id") == F.col("class"), "left_semi")
+    members = families(scratch, single).join(sizes.select("doc_id", "n_shingles"), "doc_id")
+    blocks = F.ceil(F.greatest(F.count("*") / BLOCK_SETS, F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int")
+    counts = members.groupBy("family").agg(blocks.alias("blocks"))
+    members = scratch.save(members.join(counts, "family").select("doc_id", "family", "blocks", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int").alias("block")))
 
     def load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
