@@ -26,6 +26,8 @@ VARYING = "|".join([
     r"(?<=copyright )(?:holder|owner)s?\b",
     r"(?<=http)s\b",
 ])
+# Letters and digits that no equivalent spelling adds or leaves out.
+STEADY = "abfgijkmpqtvxy0-9"
 COPYRIGHT_LINE = r"(?im)^[\s*#/;-]*(?:copyright\b[^\n]*(?:\d{4}|\(c\)|©)|\(c\)|©|all rights reserved)[^\n]*$"
 
 MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:
@@ -72,6 +74,12 @@ def canonical(text: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(F.lower(F.regexp_replace(text, COPYRIGHT_LINE, "")), VARYING, ""), r"[^\p{L}\p{N}]+", "")
 
 
+def outline(text: Column) -> Column:
+    """The steady letters of a text's canonical form, without making the form:
+    texts with equal forms have equal outlines, which take far less time."""
+    return F.regexp_replace(F.lower(F.regexp_replace(text, COPYRIGHT_LINE, "")), f"[^{STEADY}]+", "")
+
+
 def with_digest(texts: DataFrame) -> DataFrame:
     """Adds the digest of ``text``; texts of which nothing is left are dropped."""
     return texts.withColumn("form", canonical(F.col("text"))).filter("form <> ''").withColumn("digest", F.sha2("form", 256)).drop("text", "form")
@@ -80,15 +88,19 @@ def with_digest(texts: DataFrame) -> DataFrame:
 def scan_licences(spark: SparkSession, documents: DataFrame, known: list[tuple[str, str]] = KNOWN_LICENCES) -> DataFrame:
     """Look up every text, and every line of it, among known licence texts.
 
+    ``known`` is a list of names and texts small enough for every worker.
     Returns one row for each row given: doc_id, licence (of the text as a
     whole, or null) and notices (licences that single lines stand for,
     sorted, each once). Null and empty texts have neither, nor do rows
     without an id. Rows that repeat an id are one document.
     """
-    listed = with_digest(spark.createDataFrame(known, "name string, text string")).groupBy("digest").agg(F.min("name").alias("name"))
+    given = spark.createDataFrame(known, "name string, text string")
+    listed = with_digest(given).groupBy("digest").agg(F.min("name").alias("name"))
+    outlines = given.select(outline(F.col("text")).alias("outline")).distinct()
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     lines = texts.select("doc_id", F.lit(False).alias("whole"), F.explode(F.split("text", "\n")).alias("text"))
-    found = with_digest(texts.withColumn("whole", F.lit(True)).unionByName(lines)).join(listed, "digest")
+    likely = texts.withColumn("whole", F.lit(True)).unionByName(lines).withColumn("outline", outline(F.col("text"))).join(F.broadcast(outlines), "outline", "left_semi")
+    found = with_digest(likely).join(F.broadcast(listed), "digest")
     licences = found.groupBy(F.col("doc_id").alias("id")).agg(
         F.min(F.when(F.col("whole"), F.col("name"))).alias("licence"),
         F.array_sort(F.collect_set(F.when(~F.col("whole"), F.col("name")))).alias("notices"),
