@@ -6,8 +6,8 @@ root; a traversal counts the overlap of a shared stretch once for all sets
 below it and leaves out subtrees too short to reach the required overlap.
 
 Only sets that might be alike need to meet in one tree. Alike sets have several
-of their lowest shingles in common (see ``low_shingles``), and at least one of
-these is among the rarest that each of them shares with others. Sets are drawn
+keys from their lowest shingles in common (see ``low_keys``), and at least one
+of these is among the rarest that each of them shares with others. Sets are drawn
 into one family by such rare shingles alone, so lines and passages that many
 texts repeat don't tie strangers together. Each family gets its trees; large
 families are cut into blocks, and every pair of blocks is joined by a task of
@@ -31,6 +31,8 @@ from feedwork.sources.tables import read_table
 # A block holds about so many sets, or fewer if these have more shingles.
 BLOCK_SETS = 1024
 BLOCK_SHINGLES = 1 << 19
+# Shingles of fewer words recur in unrelated texts by chance.
+PAIRED_BELOW = 5
 SEEDS = np.array([0xA0761D6478BD642F, 0xE7037ED1A0B428DB], np.uint64)
 
 
@@ -43,20 +45,28 @@ def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
             yield np.unique(found[a : b - width + 1] if b - a >= width else grams(words.hashes[a:b], b - a) if b > a else found[:0])
 
 
-def low_shingles(shingles: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
-    """The lowest shingles of a sorted set, and how many of them an alike set
-    has among its own at least.
+def low_keys(shingles: np.ndarray, percent: int, paired: bool) -> tuple[np.ndarray, int]:
+    """Keys from the lowest shingles of a sorted set, and how many of them an
+    alike set has among its own at least (for a likeness of 70 percent or more).
 
     A set of n shingles has at most ``spare`` that an alike one lacks. So its
     lowest spare + k contain k of the common ones, the same k for both sets.
     Here k grows with the set, and the smallest partner has the smallest k.
+
+    ``paired`` keys are made of two shingles that are neighbours in the sorted
+    set, which strangers hardly ever have in common. A shingle that only one of
+    the sets has parts one pair of neighbours; of those that both might have,
+    k are left among the lowest 2 * spare + k + 2 shingles.
     """
     def spare(n: int) -> int:
         return n * (100 - percent) // 100
 
     n = len(shingles)
-    smallest = -(-n * percent // 100)
-    return shingles[: spare(n) + spare(n) // 2 + 1], spare(smallest) // 2 + 1
+    more = spare(n) // 2 + 1
+    common = spare(-(-n * percent // 100)) // 2 + 1
+    if paired:
+        return grams(shingles[: 2 * spare(n) + more + 2], 2), common
+    return shingles[: spare(n) + more], common
 
 
 def alike_in_trees(stored: list[np.ndarray], probes: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
@@ -136,7 +146,7 @@ def whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator
 def families(scratch: Scratch, sets: DataFrame) -> DataFrame:
     """Sets that may be alike, drawn together: doc_id, family.
 
-    Of the low shingles that a set shares with any other, ``needed`` are common
+    Of the low keys that a set shares with any other, ``needed`` are common
     with each alike set. Counted from the rarest, the first of these comes
     before the last needed - 1, for both sets alike.
     """
@@ -169,7 +179,7 @@ def join_alike(spark: SparkSession, documents: DataFrame, width: int, percent: i
             for shingles in shingle_sets(batch["text"], width):
                 sizes.append(len(shingles))
                 digests.append(np.array([mix(shingles ^ s).sum() for s in SEEDS], np.uint64).tobytes())
-                lowest, common = low_shingles(shingles, percent)
+                lowest, common = low_keys(shingles, percent, width < PAIRED_BELOW)
                 low.append(lowest.view(np.int64))
                 needed.append(common)
             columns = [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(low, pa.list_(pa.int64())), pa.array(needed, pa.int32())]

@@ -52,5 +52,25 @@ def test_trees_find_every_pair():
         assert sorted(zip(a.tolist(), b.tolist())) == sorted(alike)
 
 
+@pytest.mark.parametrize("percent", [70, 80, 90])
+@pytest.mark.parametrize("paired", [False, True])
+def test_alike_sets_share_keys(percent, paired):
+    rng = np.random.default_rng(2)
+    alike = 0
+    for _ in range(4000):
+        size = int(rng.integers(1, 90))
+        pool = np.unique(rng.integers(0, 1 << 62, 2 * size).astype(np.uint64))
+        if rng.random() < 0.5:  # the lowest shingles are those that differ
+            pool = np.roll(pool, -int(rng.integers(0, 9)))
+        lost, added = rng.integers(0, size // 4 + 1, 2)
+        a, b = np.sort(pool[lost : size]), np.sort(np.concatenate([pool[: lost // 2], pool[lost : size], pool[size : size + added]]))
+        common = len(np.intersect1d(a, b))
+        if len(a) and not np.array_equal(a, b) and 100 * common >= percent * len(np.union1d(a, b)):
+            (x, n), (y, m) = (set_join.low_keys(s, percent, paired) for s in (a, b))
+            assert len(np.intersect1d(x, y)) >= max(n, m)
+            alike += 1
+    assert alike > 300
+
+
 def test_empty_table(spark):
     assert set_join.join_alike(spark, spark.createDataFrame([], "doc_id long, text string"), 3, 90).count() == 0
