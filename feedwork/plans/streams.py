@@ -18,9 +18,8 @@ from feedwork.streaming.windows import (
 )
 
 
-# Files taken per micro-batch. A backlog of landed files is worked off in
-# batches of this size instead of one batch holding everything, which keeps
-# each micro-batch (and what the foreachBatch jobs cache of it) bounded.
+# Files taken per micro-batch by jobs whose result doesn't depend on the order
+# of rows: a backlog of landed files is worked off in batches of this size.
 FILES_PER_TRIGGER = 1000
 
 
@@ -32,6 +31,12 @@ def _stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return stream_table(spark, tables_dir, name, max_files_per_trigger=FILES_PER_TRIGGER)
 
 
+def _ordered_stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """The stream for jobs that follow the order of rows, not of files: all
+    files that a start finds are one micro-batch, which is sorted as a whole."""
+    return stream_table(spark, tables_dir, name)
+
+
 def sensor_feed_ingest(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """Land the sensor feed exactly once; returns the landed table."""
     feed = _stream(spark, tables_dir, "sensor_feed")
@@ -49,7 +54,7 @@ def store_feed_ingest(spark: SparkSession, tables_dir: str, run_dir: str | None
 def sales_running_total_stream(spark: SparkSession, tables_dir: str, run_dir: str | None = None,
                                rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """Shared running sales total after every valid line, as a stream."""
-    feed = _stream(spark, tables_dir, "store_feed")
+    feed = _ordered_stream(spark, tables_dir, "store_feed")
     return jobs.start_sales_running_total(spark, feed, _run_dir(spark, "sales_running_total", run_dir),
                                           rows_per_bucket=rows_per_bucket)
 
@@ -57,7 +62,7 @@ def sales_running_total_stream(spark: SparkSession, tables_dir: str, run_dir: st
 def sales_running_total_dedup_stream(spark: SparkSession, tables_dir: str, run_dir: str | None = None,
                                      rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """Shared running total counting each sale once, as a stream."""
-    feed = _stream(spark, tables_dir, "store_feed")
+    feed = _ordered_stream(spark, tables_dir, "store_feed")
     return jobs.start_sales_running_total_dedup(
         spark, feed, _run_dir(spark, "sales_running_total_dedup", run_dir), rows_per_bucket=rows_per_bucket)
 
@@ -71,7 +76,7 @@ def sales_total_latest(spark: SparkSession, tables_dir: str, run_dir: str | None
 def sensor_window_min_stream(spark: SparkSession, tables_dir: str, run_dir: str | None = None,
                              rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """Window minimum with late lines dropped by the per-line watermark."""
-    feed = _stream(spark, tables_dir, "sensor_feed")
+    feed = _ordered_stream(spark, tables_dir, "sensor_feed")
     job = start_window_min_exact(spark, feed, _run_dir(spark, "sensor_window_min_stream", run_dir),
                                  rows_per_bucket=rows_per_bucket)
     return job.result()
@@ -97,7 +102,7 @@ def sensor_window_min_merge(spark: SparkSession, tables_dir: str, run_dir: str |
 def running_word_count_stream(spark: SparkSession, tables_dir: str, run_dir: str | None = None,
                               rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """Every token with its word's count so far, as a stream."""
-    lines = _stream(spark, tables_dir, "text_lines")
+    lines = _ordered_stream(spark, tables_dir, "text_lines")
     return jobs.start_running_word_count(spark, lines, _run_dir(spark, "running_word_count", run_dir),
                                          rows_per_bucket=rows_per_bucket)
 
@@ -111,7 +116,7 @@ def word_count_stream(spark: SparkSession, tables_dir: str, run_dir: str | None
 def rolling_sum_stream(spark: SparkSession, tables_dir: str, run_dir: str | None = None,
                        rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """Rolling sum of tagged values under key 1, as a stream."""
-    events = _stream(spark, tables_dir, "tagged_events")
+    events = _ordered_stream(spark, tables_dir, "tagged_events")
     return jobs.start_rolling_sum(spark, events, _run_dir(spark, "rolling_sum", run_dir),
                                   rows_per_bucket=rows_per_bucket)
 

@@ -9,6 +9,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from feedwork.plans import streams
 from feedwork.sources.feeds import landing_stream
 from feedwork.streaming import jobs
 from feedwork.streaming.windows import start_window_min_exact, start_window_min_merge
@@ -45,6 +46,34 @@ def test_sales_running_total_resumes_without_recounting(spark, scratch):
     assert rows(quarantine, "line_id", "line") == [(3, "bad line")]
 
 
+def test_per_record_results_follow_row_order_not_file_order(spark, scratch, monkeypatch):
+    monkeypatch.setattr(streams, "FILES_PER_TRIGGER", 1)
+    sales = sales_rows(["a,10,1", "b,5,2", "a,10,1", "c,-3,3"])
+    # A clock 100 s ahead makes the third line late; files land newest first.
+    readings = [(i + 1, T0 + dt.timedelta(seconds=i), "f", f"probe,{second},{value}")
+                for i, (second, value) in enumerate([(1000, 5.0), (1100, 7.0), (1001, 1.0)])]
+    words = [(1, "f", 1, "ka lo"), (2, "f", 2, "ka"), (3, "f", 3, "lo ka")]
+    events = [(i + 1, "orderTag", value, T0 + dt.timedelta(seconds=i)) for i, value in enumerate([4, 6, -1])]
+    for row in reversed(sales):
+        land(spark, f"{scratch}/store_feed.parquet", STORE_SCHEMA, [row])
+    for row in reversed(readings):
+        land(spark, f"{scratch}/sensor_feed.parquet", SENSOR_SCHEMA, [row])
+    for row in reversed(words):
+        land(spark, f"{scratch}/text_lines.parquet", "line_id bigint, path string, line_no int, line string", [row])
+    for row in reversed(events):
+        land(spark, f"{scratch}/tagged_events.parquet", "event_id bigint, tag string, value int, emitted_at timestamp", [row])
+    totals = streams.sales_running_total_stream(spark, scratch, f"{scratch}/totals")
+    assert rows(totals, "line_id", "total") == [(1, 10), (2, 15), (3, 25), (4, 22)]
+    once = streams.sales_running_total_dedup_stream(spark, scratch, f"{scratch}/once")
+    assert rows(once, "line_id", "total") == [(1, 10), (2, 15), (4, 12)]
+    minimums = streams.sensor_window_min_stream(spark, scratch, f"{scratch}/windows")
+    assert sorted(r["min_value"] for r in minimums.collect()) == [5.0, 7.0]
+    counted = streams.running_word_count_stream(spark, scratch, f"{scratch}/words")
+    assert rows(counted) == [(1, 0, "ka", 1), (1, 1, "lo", 1), (2, 0, "ka", 2), (3, 0, "lo", 2), (3, 1, "ka", 3)]
+    sums = streams.rolling_sum_stream(spark, scratch, f"{scratch}/sums")
+    assert rows(sums, "event_id", "total") == [(1, 4), (2, 10), (3, 9)]
+
+
 def test_sales_dedup_stream_counts_each_sale_once(spark, scratch):
     landing, root = os.path.join(scratch, "landing"), os.path.join(scratch, "run")
     land(spark, landing, STORE_SCHEMA, sales_rows(["a,10,1", "a,10,1", "b,5", "c,7,2"]))
