@@ -123,6 +123,23 @@ def test_lm_scores(spark):
     assert lm_scores.score_texts(spark, table(spark, []).limit(0), held).count() == 0
 
 
+def test_lm_scores_in_rounds(spark, monkeypatch):
+    """A filter larger than one group still knows every word and pair."""
+    monkeypatch.setattr(lm_scores, "GROUP_BYTES", 1 << 13)
+    rng = np.random.default_rng(3)
+    texts = [" ".join(f"w{int(x)}" for x in rng.zipf(1.3, 60) % 3000) for _ in range(200)]
+    found = {r["doc_id"]: r["score"] for r in lm_scores.score_texts(spark, table(spark, texts), F.col("doc_id") % 7 == 2).collect()}
+    rows = [tokens(t) for t in texts]
+    training = [w for i, w in enumerate(rows) if i % 7 != 2] + [tokens("again"), tokens("no id")]
+    words, pairs = Counter(x for w in training for x in w), Counter(x for w in training for x in zip(w, w[1:]))
+    total = sum(words.values())
+    rounded = lambda n: (3 * 2 ** (n.bit_length() - 1) - 1) / 2 if n else 0
+    alone = lambda x: (rounded(words[x]) + 1) / (total + len(words) + 1)
+    after = lambda x, y: (rounded(pairs[x, y]) + 50 * alone(y)) / (rounded(words[x]) + 50)
+    off = [abs(found[i] - math.log10(alone(w[0])) - sum(math.log10(after(*x)) for x in zip(w, w[1:]))) for i, w in enumerate(rows) if i]
+    assert np.median(off) < 1e-6 and max(off) < 6
+
+
 def test_count_filter_never_forgets():
     rng = np.random.default_rng(7)
     hashes, counts = rng.integers(0, 2**63, 5000).astype(np.uint64), rng.integers(1, 1000, 5000)
