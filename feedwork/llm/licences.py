@@ -9,6 +9,9 @@ notice as one of its lines.
 
 from __future__ import annotations
 
+import re
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,24 +50,61 @@ BSD_3 = BSD_2 + """
 BSD_DISCLAIMER = """
 THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
 
+# Short licences with the headings they usually stand under.
+HEADED = [
+    ("MIT", MIT, ["MIT License", "The MIT License", "The MIT License (MIT)", "MIT License (MIT)", "MIT"]),
+    ("ISC", ISC, ["ISC License", "The ISC License", "ISC License (ISC)", "ISC"]),
+    ("BSD-2-Clause", BSD_2 + BSD_DISCLAIMER, ["BSD 2-Clause License", "The BSD 2-Clause License", "BSD 2-Clause \"Simplified\" License", "Simplified BSD License", "BSD License"]),
+    ("BSD-3-Clause", BSD_3 + BSD_DISCLAIMER, ["BSD 3-Clause License", "The BSD 3-Clause License", "BSD 3-Clause \"New\" or \"Revised\" License", "New BSD License", "BSD License"]),
+]
+# What licences are called in notices.
+TITLES = {
+    "MIT": ["MIT License", "MIT"],
+    "ISC": ["ISC License"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "Simplified BSD License"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "New BSD License"],
+    "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 License", "Apache-2.0 License"],
+    **{f"{short}-{n}": [f"{title}{x}" for title in (f"GNU {long}", f"GNU {short}", short) for x in (f", version {n}", f", version {n.removesuffix('.0')}", f" v{n}", f" v{n.removesuffix('.0')}")]
+       for short, long, numbers in (("GPL", "General Public License", ("2.0", "3.0")), ("LGPL", "Lesser General Public License", ("2.1", "3.0"))) for n in numbers},
+    "MPL-2.0": ["Mozilla Public License, version 2.0", "Mozilla Public License 2.0", "MPL 2.0"],
+    "CC0-1.0": ["CC0 1.0", "CC0 1.0 Universal"],
+    "CC-BY-4.0": ["CC BY 4.0", "Creative Commons Attribution 4.0 International License"],
+    "CC-BY-SA-4.0": ["CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0 International License"],
+    "CC-BY-NC-4.0": ["CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0 International License"],
+}
+NOTICES = [
+    f"{start}{verb} under {article}"
+    for start in ("", "This work is ", "This project is ", "This software is ", "This program is ")
+    for verb in ("licensed", "released", "distributed", "available")
+    for article in ("", "the ", "a ")
+]
+TEXTS = Path(__file__).parent / "licence_texts"
+# Where the terms end and advice on their use begins, which copies often leave out.
+ADVICE = re.compile(r"\n[ \t]*(?:APPENDIX: How to apply|How to Apply These Terms)")
+TERMS_END = re.compile(r"\n[ \t]*END OF TERMS AND CONDITIONS\s*$")
+
+
+def whole_licences() -> list[tuple[str, str]]:
+    """The long licences' texts: as published, with the copyright line of the
+    advice filled in, without the advice, and without the line that ends the terms;
+    each also with a line for every paragraph and as a single line, since only
+    whole lines count as copyright lines."""
+    found = []
+    for file in sorted(TEXTS.glob("*.txt")):
+        text = file.read_text(encoding="utf-8")
+        terms = ADVICE.split(text)[0]
+        forms = [text, text.replace("Copyright [yyyy]", "Copyright 2000"), terms, TERMS_END.sub("", terms)]
+        forms += [re.sub(r"(?<!\n)\n(?!\n)", " ", form) for form in forms] + [" ".join(form.split()) for form in forms]
+        found += [(file.stem, form) for form in dict.fromkeys(forms)]
+    return found
+
+
 #: Licence texts and notices by their usual short name.
 KNOWN_LICENCES = [
-    ("MIT", MIT),
-    ("MIT", "The MIT License\n" + MIT),
-    ("MIT", "MIT License\n" + MIT),
-    ("ISC", ISC),
-    ("ISC", "ISC License\n" + ISC),
-    ("BSD-2-Clause", BSD_2 + BSD_DISCLAIMER),
-    ("BSD-3-Clause", BSD_3 + BSD_DISCLAIMER),
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "Licensed under the MIT License."),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", "Licensed under the GNU General Public License, version 3."),
-    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
+    *((name, heading + text) for name, text, headings in HEADED for heading in ["", *(h + "\n" for h in headings)]),
+    *whole_licences(),
+    *((name, f"{notice}{title}.") for name, titles in TITLES.items() for title in titles for notice in NOTICES),
+    *((name, f"SPDX-License-Identifier: {name}") for name in TITLES),
 ]
 
 
