@@ -168,8 +168,11 @@ def join_alike(spark: SparkSession, documents: DataFrame, width: int, percent: i
     ASCII white space and A-Z lower-cased. Null texts and texts without words
     have no shingles and link with nothing. Rows without an id are left out.
     Rows that repeat an id are one document: n_shingles is the largest of
-    theirs, and a link of any of them is its link.
+    theirs, and a link of any of them is its link. A ``percent`` below 70 is
+    refused: texts so little alike may have no key in common.
     """
+    if percent < 70:
+        raise ValueError(f"percent is {percent}; links are complete from 70 on only")
     scratch = Scratch(spark, "set_join")
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).filter("doc_id is not null")
 

@@ -74,3 +74,8 @@ def test_alike_sets_share_keys(percent, paired):
 
 def test_empty_table(spark):
     assert set_join.join_alike(spark, spark.createDataFrame([], "doc_id long, text string"), 3, 90).count() == 0
+
+
+def test_refuses_likeness_it_cannot_find(spark):
+    with pytest.raises(ValueError, match="percent is 69"):
+        set_join.join_alike(spark, spark.createDataFrame([], "doc_id long, text string"), 3, 69)
