@@ -143,7 +143,7 @@ def running_aggregate(df: DataFrame, value: Column | str, *, order_by: list[Colu
                       bucket: Column | Bucketing, partition_by: list[str] | tuple[str, ...] = (),
                       how: str = "sum", include_current: bool = True,
                       out: str = "total", bucket_count: int | None = None,
-                      prefix_fanout: int = PREFIX_FANOUT) -> DataFrame:
+                      prefix_fanout: int = PREFIX_FANOUT, bucket_totals: DataFrame | None = None) -> DataFrame:
     """Add column ``out``: the running ``how`` ("sum" or "max") of ``value``
     over rows of the same ``partition_by`` key in ``order_by`` order, up to and
     including the row (or strictly before it when ``include_current`` is
@@ -160,6 +160,9 @@ def running_aggregate(df: DataFrame, value: Column | str, *, order_by: list[Colu
     more than ``prefix_fanout`` buckets, that prefix is itself computed by
     this operator over groups of ``prefix_fanout`` buckets instead of one
     window over all buckets of a key.
+
+    ``bucket_totals`` gives the total of every ``(key, bucket)`` where it is
+    already known: the key columns, ``bucket`` and ``total``.
     """
     agg, combine = _AGGS[how]
     if isinstance(bucket, Bucketing):
@@ -174,7 +177,10 @@ def running_aggregate(df: DataFrame, value: Column | str, *, order_by: list[Colu
     # Bucket totals come from the windowed rows, which are already
     # partitioned by (key, bucket): the aggregate needs no new exchange, and
     # both branches read the same shuffle, so the input is scanned once.
-    totals = inner.groupBy(*keys, _B).agg(agg(_V).alias(_T))
+    if bucket_totals is None:
+        totals = inner.groupBy(*keys, _B).agg(agg(_V).alias(_T))
+    else:
+        totals = bucket_totals.select(*keys, F.col("bucket").alias(_B), F.col("total").alias(_T))
     key_aliases = [f"__key{i}" for i in range(len(keys))]
     if bucket_count is not None and bucket_count > prefix_fanout:
         # Many buckets: their prefix is a running aggregate of its own, over

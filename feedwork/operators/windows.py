@@ -6,6 +6,9 @@ line arrives it is the largest event time seen so far
 minus the delay, and a window closes once the watermark reaches its end.
 A line is late when, at its arrival, its window has already closed, i.e. an
 earlier line had ``ts_s >= window_start + size + delay``.
+
+Seconds may be any 64-bit integers. A window edge that 64 bits can't hold is
+null: the start of the very first window and the end of the very last.
 """
 
 from __future__ import annotations
@@ -27,7 +30,7 @@ def _col(c: Column | str) -> Column:
 def window_start(ts_s: Column | str, size: int = WINDOW_SECONDS) -> Column:
     """Start of the tumbling window holding ``ts_s`` (exact integer math)."""
     ts = _col(ts_s)
-    return ts - F.pmod(ts, F.lit(size).cast("long"))
+    return F.try_subtract(ts, F.pmod(ts, F.lit(size).cast("long")))
 
 
 def window_partials(readings: DataFrame, key: str = "sensor_id", ts: str = "ts_s",
@@ -47,7 +50,7 @@ def finish_window_min(partials: DataFrame, key: str = "sensor_id",
     """Turn window partials into ``key, window_start, window_end, min_value``."""
     return partials.select(
         key, "window_start",
-        (F.col("window_start") + F.lit(size)).alias("window_end"),
+        F.try_add("window_start", F.lit(size)).alias("window_end"),
         F.when(F.col("has_nan"), F.lit(float("nan"))).otherwise(F.col("min_value")).alias("min_value"))
 
 
@@ -74,5 +77,6 @@ def with_prior_max(readings: DataFrame, *, ts: str, order_by: list[Column | str]
 def late_flag(ts_s: Column | str, prior_max_ts: Column | str, size: int = WINDOW_SECONDS,
               delay: int = WATERMARK_DELAY_SECONDS) -> Column:
     """True when the row's window had closed before it arrived."""
-    prior = _col(prior_max_ts)
-    return F.coalesce(prior >= window_start(ts_s, size) + F.lit(size + delay), F.lit(False))
+    ts = _col(ts_s)
+    closes = F.try_add(ts, F.lit(size + delay) - F.pmod(ts, F.lit(size).cast("long")))
+    return F.coalesce(_col(prior_max_ts) >= closes, F.lit(False))

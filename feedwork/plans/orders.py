@@ -8,9 +8,6 @@ JDBC table read in parallel id slices (:mod:`feedwork.sources.jdbc`).
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,6 +29,7 @@ from feedwork.session import new_run_dir
 from feedwork.sources.jdbc import jdbc_options, read_slices, subquery
 from feedwork.sinks.labelled import write_table
 from feedwork.sources.tables import read_table
+from feedwork.streaming.batches import BATCH_COLUMN, UpsertLog
 
 ORDERS = "oms_orders"
 # Number of orders the entry-point extract takes.
@@ -165,97 +163,45 @@ class IncrementalOrderLoad:
     """Upsert changed orders into a target keyed by id, one run at a time.
 
     Each run reads source rows with ``updated_at`` after the high-water mark
-    (the largest ``updated_at`` of the committed runs), writes their records
-    as a new delta folder, and then appends one row to a commit log. A run
-    that stops before its commit leaves a delta that no reader uses, so the
-    next run repeats its work: nothing is lost or counted twice. The target
-    is the committed deltas merged by id, keeping the newest ``updated_at``;
-    on equal times the row loaded first stays. :meth:`compact` folds the
-    deltas into a committed snapshot, after which reads start from it; a run
-    compacts by itself every ``compact_every`` runs.
+    (the largest ``updated_at`` loaded so far) and upserts their records. A
+    run that stops before its rows are committed leaves nothing to read, so
+    the next run repeats its work: nothing is lost or counted twice. Of an
+    order's versions the newest ``updated_at`` wins; on equal times the one
+    loaded first stays.
     """
 
-    COMMIT_SCHEMA = "run_seq long, delta string, high_water_us long, rows long, kind string"
-
     def __init__(self, spark: SparkSession, target_dir: str, compact_every: int | None = 50):
-        self.spark = spark
-        self.target = target_dir.rstrip("/")
-        self.compact_every = compact_every
-
-    def _commits(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(self.COMMIT_SCHEMA).parquet(f"{self.target}/commits")
-        except AnalysisException:
-            return self.spark.createDataFrame([], self.COMMIT_SCHEMA)
-
-    def _commit(self, run_seq: int, path: str, high_water: int | None, rows: int, kind: str) -> None:
-        row = self.spark.createDataFrame([(run_seq, path, high_water, rows, kind)], self.COMMIT_SCHEMA)
-        row.coalesce(1).write.mode("append").parquet(f"{self.target}/commits")
-
-    def high_water_mark(self) -> tuple[int | None, int]:
-        """Largest committed ``updated_at`` in epoch microseconds (None
-        before the first run) and the last committed run number (-1 before
-        the first run)."""
-        row = self._commits().agg(F.max("high_water_us").alias("hw"), F.max("run_seq").alias("seq")).first()
-        return row["hw"], (row["seq"] if row["seq"] is not None else -1)
+        self.log = UpsertLog(spark, target_dir, ["id"], TARGET_SCHEMA,
+                             newest=["updated_at", -F.col(BATCH_COLUMN)], compact_every=compact_every)
+
+    def high_water_mark(self, last_run: int | None) -> int | None:
+        """Largest loaded ``updated_at`` in epoch microseconds. Runs load ever
+        later rows, so it is that of the last run."""
+        if last_run is None:
+            return None
+        loaded = self.log.tables.read_batch("updates", last_run, TARGET_SCHEMA)
+        return loaded.agg(F.max(F.unix_micros("updated_at"))).first()[0]
 
     def run(self, source: DataFrame) -> int:
         """Load the rows changed since the last committed run; returns the
         number of rows loaded (0 leaves the target unchanged)."""
-        high_water, last_seq = self.high_water_mark()
+        last_run = self.log.tables.last_batch("updates")
+        high_water = self.high_water_mark(last_run)
         # The mark is folded into a timestamp literal, so the filter reaches
         # the source scan.
         changed = (source if high_water is None else
                    source.where(F.col("updated_at") > F.timestamp_micros(F.lit(high_water))))
-        run_seq = last_seq + 1
-        delta = f"{self.target}/deltas/run-{run_seq}-{uuid.uuid4().hex}"
-        (changed.select(*record_columns_with_updated_at())
-         .withColumn("run_seq", F.lit(run_seq).cast("long"))
-         .write.mode("errorifexists").parquet(delta))
-        stats = self.spark.read.parquet(delta).agg(
-            F.count(F.lit(1)).alias("rows"), F.max(F.unix_micros("updated_at")).alias("hw")).first()
-        if stats["rows"] == 0:
-            return 0
-        self._commit(run_seq, delta, stats["hw"], stats["rows"], "delta")
-        if self.compact_every and run_seq > 0 and run_seq % self.compact_every == 0:
-            self.compact()
-        return stats["rows"]
-
-    def _merged(self, commits: list) -> DataFrame:
-        cols = ORDER_RECORD_COLUMNS + ["updated_at"]
-        if not commits:
-            return self.spark.createDataFrame([], TARGET_SCHEMA + ", run_seq long")
-        rows = self.spark.read.parquet(*[c["delta"] for c in commits])
-        best = rows.groupBy("id").agg(F.max(F.struct(
-            F.col("updated_at"), (-F.col("run_seq")).alias("neg_run"),
-            *[F.col(c) for c in cols if c not in ("id", "updated_at")])).alias("b"))
-        return best.select("id", *[F.col(f"b.{c}").alias(c) for c in cols if c != "id"],
-                           (-F.col("b.neg_run")).alias("run_seq"))
-
-    def _live_commits(self) -> list:
-        """The newest snapshot (if any) and the deltas committed after it.
-        The log holds one small row per run or compaction."""
-        commits = self._commits().collect()
-        snaps = [c for c in commits if c["kind"] == "snapshot"]
-        if not snaps:
-            return [c for c in commits if c["kind"] == "delta"]
-        newest = max(snaps, key=lambda c: c["run_seq"])
-        return [newest] + [c for c in commits if c["kind"] == "delta" and c["run_seq"] > newest["run_seq"]]
+        this_run = 0 if last_run is None else last_run + 1
+        self.log(changed.select(*record_columns_with_updated_at()), this_run)
+        return self.log.tables.read_batch("updates", this_run, TARGET_SCHEMA).count()
 
     def table(self) -> DataFrame:
-        """The target: one row per id, the newest ``updated_at`` winning."""
-        return self._merged(self._live_commits()).drop("run_seq")
+        """The target: one row per id."""
+        return self.log.table()
 
     def compact(self) -> None:
-        """Fold the committed deltas into one snapshot and commit it."""
-        live = self._live_commits()
-        if len(live) < 2:
-            return
-        high_water, last_seq = self.high_water_mark()
-        path = f"{self.target}/snapshots/upto-{last_seq}-{uuid.uuid4().hex}"
-        self._merged(live).write.mode("errorifexists").parquet(path)
-        rows = self.spark.read.parquet(path).count()
-        self._commit(last_seq, path, high_water, rows, "snapshot")
+        """Fold the runs so far into one snapshot, from which reads start."""
+        self.log.compact()
 
 
 TARGET_SCHEMA = ", ".join(f"{n} {t}" for n, t in ORDER_RECORD_FIELDS) + ", updated_at timestamp"

@@ -104,15 +104,19 @@ def sensor_line_quarantine(spark: SparkSession, tables_dir: str, out_dir: str |
     return spark.read.parquet(f"{out}/quarantine")
 
 
+def checked_readings(feed: DataFrame) -> DataFrame:
+    """Typed readings of ``feed``; a bad line stops the job and is named in
+    the error."""
+    message = F.concat(F.lit("bad reading line "), F.col("line_id").cast("string"),
+                       F.lit(": '"), F.col("line"), F.lit("'"))
+    return parsed_readings(feed).where(fail_unless(F.col("reading.valid"), message)).select(
+        "line_id", "reading.sensor_id", "reading.ts_s", "reading.value")
+
+
 def parse_readings_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed readings, failing the whole job on a bad line (named in the
     error) before any row is delivered."""
-    feed = parsed_readings(read_table(spark, tables_dir, FEED))
-    message = F.concat(F.lit("bad reading line "), F.col("line_id").cast("string"),
-                       F.lit(": '"), F.col("line"), F.lit("'"))
-    checked = feed.where(fail_unless(F.col("reading.valid"), message))
-    return all_or_nothing(spark, "parse_readings_strict", checked.select(
-        "line_id", "reading.sensor_id", "reading.ts_s", "reading.value"))
+    return all_or_nothing(spark, "parse_readings_strict", checked_readings(read_table(spark, tables_dir, FEED)))
 
 
 def sensor_key_value(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -131,7 +135,7 @@ def sensor_event_time(spark: SparkSession, tables_dir: str,
                                 bucket=arrival_bucket(feed, rows_per_bucket),
                                 how="max", out="max_event_ms")
     return running.select("line_id", "sensor_id", "event_ms",
-                          (F.col("max_event_ms") - F.lit(1000)).alias("watermark_ms"))
+                          F.try_subtract("max_event_ms", F.lit(1000)).alias("watermark_ms"))
 
 
 def sensor_window_min_batch(spark: SparkSession, tables_dir: str) -> DataFrame:

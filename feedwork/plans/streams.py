@@ -7,7 +7,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedwork.operators.running import DEFAULT_ROWS_PER_BUCKET
 from feedwork.session import new_run_dir
 from feedwork.sources.tables import stream_table
 from feedwork.streaming import jobs
@@ -18,8 +17,8 @@ from feedwork.streaming.windows import (
 )
 
 
-# Files taken per micro-batch by jobs whose result doesn't depend on the order
-# of rows: a backlog of landed files is worked off in batches of this size.
+# Files taken per micro-batch: a backlog of landed files is worked off in
+# batches of this size. No result depends on how files fall into batches.
 FILES_PER_TRIGGER = 1000
 
 
@@ -31,12 +30,6 @@ def _stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return stream_table(spark, tables_dir, name, max_files_per_trigger=FILES_PER_TRIGGER)
 
 
-def _ordered_stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """The stream for jobs that follow the order of rows, not of files: all
-    files that a start finds are one micro-batch, which is sorted as a whole."""
-    return stream_table(spark, tables_dir, name)
-
-
 def sensor_feed_ingest(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """Land the sensor feed exactly once; returns the landed table."""
     feed = _stream(spark, tables_dir, "sensor_feed")
@@ -51,20 +44,17 @@ def store_feed_ingest(spark: SparkSession, tables_dir: str, run_dir: str | None
                               ["line_id", "received_at", "line"])
 
 
-def sales_running_total_stream(spark: SparkSession, tables_dir: str, run_dir: str | None = None,
-                               rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+def sales_running_total_stream(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """Shared running sales total after every valid line, as a stream."""
-    feed = _ordered_stream(spark, tables_dir, "store_feed")
-    return jobs.start_sales_running_total(spark, feed, _run_dir(spark, "sales_running_total", run_dir),
-                                          rows_per_bucket=rows_per_bucket)
+    feed = _stream(spark, tables_dir, "store_feed")
+    return jobs.start_sales_running_total(spark, feed, _run_dir(spark, "sales_running_total", run_dir))
 
 
-def sales_running_total_dedup_stream(spark: SparkSession, tables_dir: str, run_dir: str | None = None,
-                                     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+def sales_running_total_dedup_stream(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """Shared running total counting each sale once, as a stream."""
-    feed = _ordered_stream(spark, tables_dir, "store_feed")
+    feed = _stream(spark, tables_dir, "store_feed")
     return jobs.start_sales_running_total_dedup(
-        spark, feed, _run_dir(spark, "sales_running_total_dedup", run_dir), rows_per_bucket=rows_per_bucket)
+        spark, feed, _run_dir(spark, "sales_running_total_dedup", run_dir))
 
 
 def sales_total_latest(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
@@ -73,12 +63,10 @@ def sales_total_latest(spark: SparkSession, tables_dir: str, run_dir: str | None
     return jobs.start_sales_total_latest(spark, feed, _run_dir(spark, "sales_total_latest", run_dir))
 
 
-def sensor_window_min_stream(spark: SparkSession, tables_dir: str, run_dir: str | None = None,
-                             rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+def sensor_window_min_stream(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """Window minimum with late lines dropped by the per-line watermark."""
-    feed = _ordered_stream(spark, tables_dir, "sensor_feed")
-    job = start_window_min_exact(spark, feed, _run_dir(spark, "sensor_window_min_stream", run_dir),
-                                 rows_per_bucket=rows_per_bucket)
+    feed = _stream(spark, tables_dir, "sensor_feed")
+    job = start_window_min_exact(spark, feed, _run_dir(spark, "sensor_window_min_stream", run_dir))
     return job.result()
 
 
@@ -99,12 +87,10 @@ def sensor_window_min_merge(spark: SparkSession, tables_dir: str, run_dir: str |
     return start_window_min_merge(spark, feed, _run_dir(spark, "sensor_window_min_merge", run_dir)).windows()
 
 
-def running_word_count_stream(spark: SparkSession, tables_dir: str, run_dir: str | None = None,
-                              rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+def running_word_count_stream(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """Every token with its word's count so far, as a stream."""
-    lines = _ordered_stream(spark, tables_dir, "text_lines")
-    return jobs.start_running_word_count(spark, lines, _run_dir(spark, "running_word_count", run_dir),
-                                         rows_per_bucket=rows_per_bucket)
+    lines = _stream(spark, tables_dir, "text_lines")
+    return jobs.start_running_word_count(spark, lines, _run_dir(spark, "running_word_count", run_dir))
 
 
 def word_count_stream(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
@@ -113,12 +99,10 @@ def word_count_stream(spark: SparkSession, tables_dir: str, run_dir: str | None
     return jobs.start_word_count(spark, lines, _run_dir(spark, "word_count_stream", run_dir))
 
 
-def rolling_sum_stream(spark: SparkSession, tables_dir: str, run_dir: str | None = None,
-                       rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+def rolling_sum_stream(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """Rolling sum of tagged values under key 1, as a stream."""
-    events = _ordered_stream(spark, tables_dir, "tagged_events")
-    return jobs.start_rolling_sum(spark, events, _run_dir(spark, "rolling_sum", run_dir),
-                                  rows_per_bucket=rows_per_bucket)
+    events = _stream(spark, tables_dir, "tagged_events")
+    return jobs.start_rolling_sum(spark, events, _run_dir(spark, "rolling_sum", run_dir))
 
 
 def tag_routing_stream(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:

@@ -3,15 +3,16 @@
 Some stream jobs need per-record results in arrival order (running totals,
 per-line watermarks) that Spark's streaming operators cannot express, since
 window functions are not allowed on streams. Those jobs run each micro-batch
-as an ordinary distributed batch plan inside ``foreachBatch`` and keep their
-carried state (last totals, open windows, watermark) as small tables.
+as an ordinary distributed batch plan inside ``foreachBatch`` and keep what
+they need of earlier batches as tables.
 
 Exactly-once rests on two facts: the file source records which files make up
 batch N before the batch runs, so a replay after a failure sees the same
 rows; and every output of batch N is written to its own ``batch_id=N``
 partition with dynamic partition overwrite, so a replay replaces whatever a
-failed attempt left instead of adding to it. Carried state for batch N is
-read from the snapshot written by batch N-1.
+failed attempt left instead of adding to it. A batch after the first finds
+the tables of the earlier ones, or fails: results that were lost must not
+pass for results that never were.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -41,16 +42,29 @@ class BatchTables:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._found: set[str] = set()
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
     def write(self, df: DataFrame, name: str, batch_id: int) -> None:
         """Write (or, on replay, replace) the rows of ``name`` for one batch."""
+        if batch_id > 0 and name not in self._found and not self.exists(name):
+            raise RuntimeError(f"{self.path(name)} is missing, but batch {batch_id} isn't the first: "
+                               "the results of earlier batches are lost")
+        self._found.add(name)
         (df.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(BATCH_COLUMN).parquet(self.path(name)))
 
+    def exists(self, name: str) -> bool:
+        """Whether any batch, even one without rows, has written ``name``."""
+        try:
+            self.spark.read.schema(f"{BATCH_COLUMN} long").parquet(self.path(name))
+        except AnalysisException:
+            return False
+        return True
+
     def read_batch(self, name: str, batch_id: int, schema: StructType | str) -> DataFrame:
         """Rows of ``name`` written by one batch; empty when it wrote none."""
         schema = as_struct(schema)
@@ -128,26 +142,29 @@ def await_done(query: StreamingQuery, timeout_s: float | None = None) -> None:
 
 
 class UpsertLog:
-    """A table keyed by ``keys`` that a stream upserts into.
-
-    Each micro-batch writes the rows it changed to ``updates`` (idempotently,
-    per batch). The table is the newest row per key. :meth:`compact` folds
-    all updates so far into a snapshot, written to a fresh folder and then
-    recorded in a small commit log; reads take the newest committed snapshot
-    plus the updates of later batches, so their cost follows the table size
-    and the recent updates rather than the whole history. The stream
-    compacts by itself every ``compact_every`` batches. A compaction that
-    stops before its commit is never read.
+    """A table keyed by ``keys`` into which rows are upserted batch by batch.
+
+    Each batch writes the rows it changed to ``updates`` (idempotently, per
+    batch). The table is the newest row per key: by default the one of the
+    latest batch, or the one with the highest ``newest`` columns where the
+    rows tell their own version, so that versions may arrive in any order.
+    :meth:`compact` folds all updates so far into a snapshot, written to a
+    fresh folder and then recorded in a small commit log; reads take the
+    newest committed snapshot plus the updates of later batches, so their
+    cost follows the table size and the recent updates rather than the whole
+    history. The log compacts by itself every ``compact_every`` batches. A
+    compaction that stops before its commit is never read.
     """
 
     COMMITS = "upto long, path string"
 
     def __init__(self, spark: SparkSession, root: str, keys: list[str], schema: StructType | str,
-                 compact_every: int | None = 100):
+                 newest: list[Column | str] | None = None, compact_every: int | None = 100):
         self.spark = spark
         self.tables = BatchTables(spark, root)
         self.keys = keys
         self.schema = schema
+        self.newest = newest or [BATCH_COLUMN]
         self.compact_every = compact_every
 
     def __call__(self, changed: DataFrame, batch_id: int) -> None:
@@ -155,6 +172,19 @@ class UpsertLog:
         if self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
             self.compact()
 
+    def start_from(self, table: DataFrame) -> None:
+        """Begin with the rows of ``table``, one per key, as if a batch before
+        the first had written them. Once done it isn't repeated."""
+        if self._snapshot() is None:
+            self._save(table, -1)
+
+    def _save(self, table: DataFrame, upto: int) -> None:
+        path = self.tables.path(f"snapshots/upto={upto}-{uuid.uuid4().hex}")
+        (table.repartitionByRange(self.spark.sparkContext.defaultParallelism, *self.keys)
+         .sortWithinPartitions(*self.keys).write.mode("errorifexists").parquet(path))
+        self.spark.createDataFrame([(upto, path)], self.COMMITS).coalesce(1).write.mode("append").parquet(
+            self.tables.path("compactions"))
+
     def _snapshot(self, upto: int | None = None) -> tuple[int, str] | None:
         """The newest committed snapshot covering no batch after ``upto``."""
         try:
@@ -172,9 +202,6 @@ class UpsertLog:
         once. Enough for set membership, and cheap to filter: snapshots are
         sorted by key, so key-range filters skip most of them."""
         schema = as_struct(self.schema)
-        empty = self.spark.createDataFrame([], StructType(list(schema.fields)).add(BATCH_COLUMN, "long"))
-        if upto is not None and upto < 0:
-            return empty
         snap = self._snapshot(upto)
         updates = self.tables.read_all("updates", schema, with_batch=True)
         if upto is not None:
@@ -196,7 +223,8 @@ class UpsertLog:
         if only is not None:
             updates = updates.join(only.select(*self.keys).distinct(), self.keys, "left_semi")
         values = [c for c in schema.fieldNames() if c not in self.keys]
-        latest = updates.groupBy(*self.keys).agg(F.max_by(F.struct(*values), BATCH_COLUMN).alias("v"))
+        latest = updates.groupBy(*self.keys).agg(
+            F.max_by(F.struct(*values), F.struct(*self.newest)).alias("v"))
         return latest.select(*self.keys, *[F.col(f"v.{c}").alias(c) for c in values])
 
     def compact(self) -> int | None:
@@ -208,10 +236,5 @@ class UpsertLog:
         snap = self._snapshot()
         if snap is not None and snap[0] >= upto:
             return snap[0]
-        path = self.tables.path(f"snapshots/upto={upto}-{uuid.uuid4().hex}")
-        snapshot = self.table(upto)
-        (snapshot.repartitionByRange(self.spark.sparkContext.defaultParallelism, *self.keys)
-         .sortWithinPartitions(*self.keys).write.mode("errorifexists").parquet(path))
-        self.spark.createDataFrame([(upto, path)], self.COMMITS).coalesce(1).write.mode("append").parquet(
-            self.tables.path("compactions"))
+        self._save(self.table(upto), upto)
         return upto

@@ -1,85 +1,94 @@
-"""Per-record running totals on streams, in arrival order, with restarts.
+"""Per-record running results on streams, in the order of the rows.
 
 Spark's streaming operators emit at most one row per key per micro-batch
-and do not allow window functions, so a total "after each line" is computed
-per micro-batch with the batch plan's two-phase running aggregate (spread
-over many tasks even for one shared key) and then shifted by the total
-carried from earlier batches. The carried totals are a small state table,
-one row per key, written per batch (see :mod:`feedwork.streaming.batches`).
-
-Arrival order across micro-batches is the order in which files land.
+and do not allow window functions. A total "after each line" also depends on
+every earlier line, and lines may be delivered late or out of order: a row
+that arrives with an old time changes its own total and those of all rows
+after it.
+
+The order is therefore cut into slots of fixed width. Each micro-batch adds
+its rows, and what they add to the aggregate of their slot, to tables of the
+run folder (see :mod:`feedwork.streaming.batches`). The result at each row is
+the aggregate of all earlier slots, taken from the small slot table, combined
+with a running aggregate inside the row's slot. So a late row only changes
+its slot, files may land in any order and micro-batches may be of any size.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from feedwork.operators.running import DEFAULT_ROWS_PER_BUCKET, range_buckets, running_aggregate
-from feedwork.streaming.batches import BatchTables, UpsertLog, await_done, run_each_batch
+from feedwork.operators.running import PREFIX_FANOUT, running_aggregate
+from feedwork.streaming.batches import BatchTables, as_struct, await_done, run_each_batch
+
+SLOT = "slot"
+# Width of a slot for jobs ordered by time, in seconds, and by line id.
+SLOT_SECONDS = 10
+SLOT_LINES = 100_000
+MERGE = {"sum": F.sum, "max": F.max}
+
 
-CARRIED = "__carried"
+def time_slot(time: Column | str, seconds: int = SLOT_SECONDS) -> Column:
+    """The slot of a timestamp."""
+    return F.floor(F.unix_micros(time) / F.lit(seconds * 1_000_000)).cast("long")
 
 
-class CarriedRunningSum:
-    """``foreachBatch`` body keeping a running sum per key across batches.
+class SlottedRows:
+    """``foreachBatch`` body that keeps rows and the aggregate of each slot.
 
-    ``prepare(batch_df, batch_id)`` turns the raw batch into the rows to
-    total (it may also write side outputs such as a quarantine); it must
-    return the key columns, ``value``, the order columns and ``out_columns``.
-    ``order_number`` is a long column monotone in the leading order column,
-    used to size buckets. The carried totals are an upsert log keyed by the
-    key columns: a batch writes only the keys it changed.
+    ``prepare(batch_df, batch_id)`` turns the raw batch into rows with the
+    columns of ``schema`` (it may also write side outputs such as a
+    quarantine). ``value`` is the column to aggregate per ``keys``, ``slot``
+    the slot of a row, non-decreasing in ``order_by`` order. ``width`` is the
+    width of a slot; a run folder keeps the one that it began with.
     """
 
-    def __init__(self, spark: SparkSession, root: str, *, keys: list[str], key_schema: str,
-                 order_by: list[Column | str], order_number: Column, out_columns: list,
-                 prepare: Callable[[DataFrame, int], DataFrame],
-                 rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET, out: str = "total",
-                 compact_every: int | None = 100):
+    def __init__(self, spark: SparkSession, root: str, schema: StructType | str, *, order_by: list[Column | str],
+                 slot: Column, width: int, prepare: Callable[[DataFrame, int], DataFrame], keys: list[str] | None = None,
+                 value: str = "value", how: str = "sum"):
         self.tables = BatchTables(spark, root)
-        self.state = UpsertLog(spark, f"{root.rstrip('/')}/carried", keys, f"{key_schema}, {CARRIED} bigint",
-                               compact_every)
-        self.keys = keys
+        self.schema = as_struct(schema).add(SLOT, "long")
+        self.keys = keys or []
+        self.totals_schema = StructType([self.schema[k] for k in self.keys]).add("bucket", "long").add("total", "long")
         self.order_by = order_by
-        self.order_number = order_number
-        self.out_columns = out_columns
+        self.slot = slot
+        # Named by the width, so that a run with another width fails.
+        self.slots = f"slots_of_{width}"
         self.prepare = prepare
-        self.rows_per_bucket = rows_per_bucket
-        self.out = out
+        self.value = value
+        self.how = how
 
     def __call__(self, batch_df: DataFrame, batch_id: int) -> None:
-        rows = self.prepare(batch_df, batch_id).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            prev = self.state.table(upto=batch_id - 1, only=rows)
-            buckets = range_buckets(rows, self.order_number, self.rows_per_bucket)
-            running = running_aggregate(rows, "value", order_by=self.order_by,
-                                        bucket=buckets.bucketing(self.order_number),
-                                        partition_by=self.keys, how="sum", out="__in_batch")
-            result = (running.join(prev, self.keys, "left")
-                      .withColumn(self.out, F.col("__in_batch") + F.coalesce(F.col(CARRIED), F.lit(0))))
-            self.tables.write(result.select(*self.out_columns), "out", batch_id)
-
-            batch_totals = rows.groupBy(*self.keys).agg(
-                F.sum(F.coalesce(F.col("value").cast("bigint"), F.lit(0))).alias("__batch"))
-            changed = batch_totals.join(prev, self.keys, "left").select(
-                *self.keys,
-                (F.coalesce(F.col(CARRIED), F.lit(0)) + F.col("__batch")).cast("bigint").alias(CARRIED))
-            self.state(changed, batch_id)
-        finally:
-            rows.unpersist()
-
-    def result(self, schema: StructType | str) -> DataFrame:
-        """All per-record rows emitted so far."""
-        return self.tables.read_all("out", schema)
-
-
-def run_running_sum(stream: DataFrame, job: CarriedRunningSum, checkpoint: str,
-                    available_now: bool = True, processing_time: str | None = None):
+        rows = self.prepare(batch_df, batch_id).withColumn(SLOT, self.slot)
+        self.tables.write(rows.select(*self.schema.names), "rows", batch_id)
+        written = self.tables.read_batch("rows", batch_id, self.schema)
+        totals = written.groupBy(*self.keys, F.col(SLOT).alias("bucket")).agg(
+            MERGE[self.how](F.col(self.value).cast("long")).alias("total"))
+        self.tables.write(totals, self.slots, batch_id)
+
+    def rows(self) -> DataFrame:
+        """All rows taken in so far."""
+        return self.tables.read_all("rows", self.schema)
+
+    def slot_totals(self) -> DataFrame:
+        """The aggregate of every key and slot."""
+        return (self.tables.read_all(self.slots, self.totals_schema).groupBy(*self.keys, "bucket")
+                .agg(MERGE[self.how]("total").alias("total")))
+
+    def running(self, out: str = "total", include_current: bool = True) -> DataFrame:
+        """All rows taken in so far with their running aggregate."""
+        return running_aggregate(
+            self.rows(), self.value, order_by=self.order_by, bucket=F.col(SLOT), partition_by=self.keys,
+            how=self.how, include_current=include_current, out=out, bucket_totals=self.slot_totals(),
+            bucket_count=PREFIX_FANOUT * PREFIX_FANOUT)
+
+
+def run_slotted(stream: DataFrame, job: SlottedRows, checkpoint: str,
+                available_now: bool = True, processing_time: str | None = None):
     """Start the job on ``stream``; with ``available_now`` wait for it."""
     query = run_each_batch(stream, job, checkpoint, available_now, processing_time)
     if available_now and processing_time is None:

@@ -4,13 +4,9 @@ Three forms:
 
 * :func:`start_window_min_exact` drops late lines by the per-line watermark
   rule (a line is late when an earlier line had moved the watermark past its
-  window's end). Spark's built-in watermark only advances between
-  micro-batches, so this form runs each micro-batch as a batch plan: the
-  prior maximum event time of every line comes from the two-phase running
-  max (shifted by the maximum carried from earlier batches), late lines are
-  counted and set aside, and the minimum of each window is merged into the
-  carried open windows. A window is written to the output once the
-  watermark passes its end; windows still open stay in the state table.
+  window's end), which Spark's built-in watermark can't state, as it only
+  advances between micro-batches. The result doesn't depend on the order in
+  which lines are delivered.
 * :func:`start_window_min_watermark` is the plain Structured Streaming
   form: ``withWatermark`` + ``groupBy(window)`` in append mode, whose
   watermark advances between micro-batches.
@@ -20,103 +16,87 @@ Three forms:
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedwork.functions.aggregates import has_nan
-from feedwork.operators.running import DEFAULT_ROWS_PER_BUCKET
 from feedwork.operators.windows import (
     WATERMARK_DELAY_SECONDS,
     WINDOW_SECONDS,
     finish_window_min,
+    late_flag,
     window_partials,
     window_start,
 )
-from feedwork.functions.lines import event_time, reading_is_valid
-from feedwork.plans.sensors import bad_readings, reading_columns, valid_readings, with_late_flag
+from feedwork.functions.lines import event_time
+from feedwork.plans.sensors import bad_readings, valid_readings
 from feedwork.sinks.labelled import write_stream
 from feedwork.streaming.batches import BatchTables, UpsertLog, await_done, run_each_batch, state_partitions
+from feedwork.streaming.running import SLOT_SECONDS, SlottedRows, run_slotted, time_slot
 
-STATE_SCHEMA = ("kind string, sensor_id string, window_start bigint, min_value double, "
-                "has_nan boolean, max_ts bigint")
 WINDOW_SCHEMA = "sensor_id string, window_start bigint, window_end bigint, min_value double"
-LATE_SCHEMA = "line_id bigint, sensor_id string, ts_s bigint, window_start bigint"
 QUARANTINE_SCHEMA = "line_id bigint, source_file string, line string"
 PARTIAL_SCHEMA = "sensor_id string, window_start bigint, min_value double, has_nan boolean"
 
 
 class ExactWindowMin:
-    """``foreachBatch`` body of the per-line-watermark window minimum."""
+    """The window minimum with late lines dropped by the per-line watermark.
+
+    Whether a line is late depends on the lines that arrived before it, and
+    these may be delivered after it. So each micro-batch keeps its readings
+    and the newest event time of each slot of arrival (see
+    :mod:`feedwork.streaming.running`); late lines and minimums follow from
+    them, and a delivery that makes earlier lines late takes their readings
+    back.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET):
+    def __init__(self, spark: SparkSession, root: str, slot_seconds: int = SLOT_SECONDS):
         self.spark = spark
+        self.root = root.rstrip("/")
         self.tables = BatchTables(spark, root)
-        self.rows_per_bucket = rows_per_bucket
-        self.close_after = WINDOW_SECONDS + WATERMARK_DELAY_SECONDS
-
-    def __call__(self, batch_df: DataFrame, batch_id: int) -> None:
-        # A micro-batch is bounded by the trigger, so it is parsed once and
-        # kept (memory, spilling to disk) for the several passes below.
-        parsed = batch_df.withColumn("valid", reading_is_valid("line")).persist(StorageLevel.MEMORY_AND_DISK)
-        flagged = None
-        try:
-            self.tables.write(parsed.where(~F.col("valid")).select("line_id", "source_file", "line"),
-                              "quarantine", batch_id)
-            readings = parsed.where(F.col("valid")).select("line_id", "received_at", *reading_columns())
-            prev = self.tables.read_batch("state", batch_id - 1, STATE_SCHEMA)
-            carried = prev.where(F.col("kind") == "watermark").agg(F.max("max_ts")).first()[0]
-
-            flagged = with_late_flag(readings, self.rows_per_bucket, carried).persist(
-                StorageLevel.MEMORY_AND_DISK)
-            self.tables.write(flagged.where("late").select(
-                "line_id", "sensor_id", "ts_s", window_start("ts_s").alias("window_start")), "late", batch_id)
-
-            partials = window_partials(flagged.where(~F.col("late")))
-            open_before = prev.where(F.col("kind") == "window").select(
-                "sensor_id", "window_start", "min_value", "has_nan")
-            merged = (open_before.unionByName(partials)
-                      .groupBy("sensor_id", "window_start")
-                      .agg(F.min("min_value").alias("min_value"), F.max("has_nan").alias("has_nan")))
-
-            batch_max = flagged.agg(F.max("ts_s")).first()[0]
-            highs = [v for v in (carried, batch_max) if v is not None]
-            new_max = max(highs) if highs else None
-            if new_max is None:
-                closes = F.lit(False)
-            else:
-                closes = F.col("window_start") + F.lit(self.close_after) <= F.lit(new_max)
-            merged = merged.persist(StorageLevel.MEMORY_AND_DISK)
-            self.tables.write(finish_window_min(merged.where(closes)), "windows", batch_id)
-            still_open = merged.where(~closes).select(
-                F.lit("window").alias("kind"), "sensor_id", "window_start", "min_value", "has_nan",
-                F.lit(None).cast("bigint").alias("max_ts"))
-            mark = self.spark.createDataFrame(
-                [("watermark", None, None, None, None, new_max)], STATE_SCHEMA)
-            self.tables.write(still_open.unionByName(mark), "state", batch_id)
-            merged.unpersist()
-        finally:
-            if flagged is not None:
-                flagged.unpersist()
-            parsed.unpersist()
+        self.windows: DataFrame | None = None
+        self.readings = SlottedRows(
+            spark, root, "line_id long, received_at timestamp, sensor_id string, ts_s long, value double",
+            order_by=["received_at", "line_id"], slot=time_slot("received_at", slot_seconds), width=slot_seconds,
+            prepare=self._valid, value="ts_s", how="max")
+
+    def _valid(self, batch_df: DataFrame, batch_id: int) -> DataFrame:
+        self.tables.write(bad_readings(batch_df), "quarantine", batch_id)
+        return valid_readings(batch_df)
+
+    def flagged(self) -> DataFrame:
+        """All readings so far with ``late``."""
+        return self.readings.running("prior_max_ts", include_current=False).withColumn(
+            "late", late_flag("ts_s", "prior_max_ts"))
+
+    def write_windows(self) -> None:
+        """Write the windows as they are now to a new folder in
+        ``<root>/windows``, those that the watermark has closed apart from
+        those still open."""
+        newest = self.readings.slot_totals().agg(F.max("total")).first()[0]
+        closes = F.try_add("window_start", F.lit(WINDOW_SECONDS + WATERMARK_DELAY_SECONDS))
+        closed = F.coalesce(closes <= F.lit(newest).cast("long"), F.lit(False))
+        path = f"{self.root}/windows/{uuid.uuid4().hex}"
+        (finish_window_min(window_partials(self.flagged().where(~F.col("late")))).withColumn("closed", closed)
+         .write.mode("errorifexists").partitionBy("closed").parquet(path))
+        self.windows = self.spark.read.schema(f"{WINDOW_SCHEMA}, closed boolean").parquet(path)
 
     def closed_windows(self) -> DataFrame:
-        return self.tables.read_all("windows", WINDOW_SCHEMA)
+        return self.windows.where("closed").drop("closed")
 
     def open_windows(self) -> DataFrame:
-        last = self.tables.last_batch("state")
-        if last is None:
-            return self.spark.createDataFrame([], WINDOW_SCHEMA)
-        state = self.tables.read_batch("state", last, STATE_SCHEMA)
-        return finish_window_min(state.where(F.col("kind") == "window"))
+        return self.windows.where("NOT closed").drop("closed")
 
     def result(self) -> DataFrame:
-        """Closed windows plus those still open: the final minimums."""
-        return self.closed_windows().unionByName(self.open_windows())
+        """Closed windows and those still open."""
+        return self.windows.drop("closed")
 
     def late_lines(self) -> DataFrame:
         """Every line dropped as late, with its window."""
-        return self.tables.read_all("late", LATE_SCHEMA)
+        return self.flagged().where("late").select(
+            "line_id", "sensor_id", "ts_s", window_start("ts_s").alias("window_start"))
 
     def late_counts(self) -> DataFrame:
         """Late lines per sensor."""
@@ -128,11 +108,12 @@ class ExactWindowMin:
 
 def start_window_min_exact(spark: SparkSession, feed: DataFrame, root: str,
                            available_now: bool = True, processing_time: str | None = None,
-                           rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> ExactWindowMin:
-    job = ExactWindowMin(spark, root, rows_per_bucket)
-    query = run_each_batch(feed, job, f"{root}/_checkpoint", available_now, processing_time)
-    if available_now and processing_time is None:
-        await_done(query)
+                           slot_seconds: int = SLOT_SECONDS) -> ExactWindowMin:
+    """Take in the feed and write the windows. With ``processing_time`` the
+    job keeps running, and ``write_windows`` gives the windows at any time."""
+    job = ExactWindowMin(spark, root, slot_seconds)
+    run_slotted(feed, job.readings, f"{root}/_checkpoint", available_now, processing_time)
+    job.write_windows()
     return job
 
 

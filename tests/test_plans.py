@@ -9,13 +9,17 @@ import re
 import pytest
 
 from feedwork.__main__ import JOBS
+from feedwork.plans.sales import checked_sales
+from feedwork.plans.sensors import checked_readings
+from feedwork.plans.words import checked_word_pairs
+from feedwork.sources.tables import read_table
 
 from conftest import data_root
 
 STREAM_OR_WRITING = {name for name in JOBS if "stream" in name or name.endswith("_ingest")} | {
     "order_extract_first_ten", "order_extract_full", "order_extract_incremental", "sales_lines_clean",
     "sales_line_quarantine", "sensor_readings_clean", "sensor_line_quarantine", "word_count_batch",
-    "tag_unmatched", "text_line_scan"}
+    "tag_unmatched", "text_line_scan", "parse_sales_strict", "parse_readings_strict", "word_pairs_strict"}
 BATCH_JOBS = sorted(set(JOBS) - STREAM_OR_WRITING)
 
 
@@ -29,6 +33,14 @@ def test_batch_plans_stay_in_the_jvm(spark, name):
     assert not re.search(r"Python|ArrowEval|BatchEval", plan), plan
 
 
+@pytest.mark.parametrize("table,checked", [
+    ("store_feed", checked_sales), ("sensor_feed", checked_readings), ("text_lines", checked_word_pairs)])
+def test_strict_checks_run_while_scanning(spark, table, checked):
+    """The rows of the strict jobs, before these write them."""
+    plan = executed_plan(checked(read_table(spark, os.path.join(data_root(), "sf0.001"), table)))
+    assert "raise_error" in plan and not re.search(r"Python|ArrowEval|BatchEval|Exchange", plan), plan
+
+
 @pytest.mark.parametrize("name,columns", [
     ("sensor_window_min_batch", "struct<line:string>"),
     ("store_totals", "struct<line:string>"),

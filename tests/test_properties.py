@@ -35,7 +35,7 @@ def test_stream_equals_batch_for_any_deliveries(spark, lines, cuts):
     for lo, hi in zip(bounds, bounds[1:]):
         spark.createDataFrame(data[lo:hi], SCHEMA).coalesce(1).write.mode("append").parquet(landing)
         result = jobs.start_sales_running_total(spark, landing_stream(spark, landing, SCHEMA), root,
-                                                rows_per_bucket=3)
+                                                slot_seconds=1)
     feed = spark.createDataFrame(data, SCHEMA)
     batch = sales.running_total_in_arrival_order(sales.valid_sales(feed), rows_per_bucket=2)
     assert sorted(map(tuple, result.select("line_id", "total").collect())) == \
@@ -76,7 +76,7 @@ def test_window_stream_equals_batch_for_any_deliveries(spark, lines, cuts):
     job = None
     for lo, hi in zip(bounds, bounds[1:]):
         spark.createDataFrame(data[lo:hi], SENSOR_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
-        job = start_window_min_exact(spark, landing_stream(spark, landing, SENSOR_SCHEMA), root, rows_per_bucket=4)
+        job = start_window_min_exact(spark, landing_stream(spark, landing, SENSOR_SCHEMA), root, slot_seconds=1)
     feed = spark.createDataFrame(data, SENSOR_SCHEMA)
     batch = tumbling_min(with_late_flag(valid_readings(feed), rows_per_bucket=3).where(~F.col("late")))
 

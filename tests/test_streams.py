@@ -7,9 +7,10 @@ import datetime as dt
 import math
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
-from feedwork.plans import streams
+from feedwork.plans import sensors, streams
 from feedwork.sources.feeds import landing_stream
 from feedwork.streaming import jobs
 from feedwork.streaming.windows import start_window_min_exact, start_window_min_merge
@@ -34,13 +35,13 @@ def test_sales_running_total_resumes_without_recounting(spark, scratch):
     landing, root = os.path.join(scratch, "landing"), os.path.join(scratch, "run")
     land(spark, landing, STORE_SCHEMA, sales_rows(["south,20,2", "north,10,1", "bad line"]))
     first = jobs.start_sales_running_total(spark, landing_stream(spark, landing, STORE_SCHEMA), root,
-                                           rows_per_bucket=1)
+                                           slot_seconds=1)
     assert rows(first, "line_id", "total") == [(1, 20), (2, 30)]
     land(spark, landing, STORE_SCHEMA, sales_rows(["north,-5,3", "north,2147483647,4"], start=3))
-    again = jobs.start_sales_running_total(spark, landing_stream(spark, landing, STORE_SCHEMA), root)
+    again = jobs.start_sales_running_total(spark, landing_stream(spark, landing, STORE_SCHEMA), root, slot_seconds=1)
     assert rows(again, "line_id", "total") == [(1, 20), (2, 30), (4, 25), (5, 2147483672)]
     # a run with nothing new changes nothing
-    same = jobs.start_sales_running_total(spark, landing_stream(spark, landing, STORE_SCHEMA), root)
+    same = jobs.start_sales_running_total(spark, landing_stream(spark, landing, STORE_SCHEMA), root, slot_seconds=1)
     assert rows(same, "line_id", "total") == rows(again, "line_id", "total")
     quarantine = spark.read.parquet(os.path.join(root, "quarantine"))
     assert rows(quarantine, "line_id", "line") == [(3, "bad line")]
@@ -74,6 +75,59 @@ def test_per_record_results_follow_row_order_not_file_order(spark, scratch, monk
     assert rows(sums, "event_id", "total") == [(1, 4), (2, 10), (3, 9)]
 
 
+@pytest.mark.parametrize("files_per_batch", [1, 3, 100])
+def test_late_deliveries_count_at_their_place(spark, scratch, monkeypatch, files_per_batch):
+    """Lines (made up for the test) delivered newest first, with a restart in
+    between, give the results of lines delivered in order."""
+    monkeypatch.setattr(streams, "FILES_PER_TRIGGER", files_per_batch)
+    at = lambda i, seconds: (i, T0 + dt.timedelta(seconds=seconds))
+    sales = [(*at(1, 0), "a,10,1"), (*at(2, 4), "b,5,2"), (*at(3, 50), "a,10,1"), (*at(4, 100), "c,100,3")]
+    # The clock of line 2 runs ahead, which makes line 3 late.
+    readings = [(*at(1, 0), "f", "probe,1000,5"), (*at(2, 1), "f", "probe,1100,7"), (*at(3, 2), "f", "probe,1001,1")]
+    words = [(1, "f", 1, "ka lo"), (2, "f", 2, "ka"), (3, "f", 3, "lo ka")]
+    events = [(i, "orderTag", value, T0 + dt.timedelta(seconds=i)) for i, value in ((1, 4), (2, 6), (3, -1))]
+    tables = {"store_feed": (STORE_SCHEMA, sales), "sensor_feed": (SENSOR_SCHEMA, readings),
+              "text_lines": (TEXT_SCHEMA, words), "tagged_events": (TAGGED_SCHEMA, events)}
+    for part in (slice(2, None), slice(0, 2)):
+        for name, (schema, data) in tables.items():
+            for row in reversed(data[part]):
+                land(spark, f"{scratch}/{name}.parquet", schema, [row])
+        totals = streams.sales_running_total_stream(spark, scratch, f"{scratch}/totals")
+        once = streams.sales_running_total_dedup_stream(spark, scratch, f"{scratch}/once")
+        minimums = streams.sensor_window_min_stream(spark, scratch, f"{scratch}/windows")
+        counted = streams.running_word_count_stream(spark, scratch, f"{scratch}/words")
+        sums = streams.rolling_sum_stream(spark, scratch, f"{scratch}/sums")
+    assert rows(totals, "line_id", "total") == [(1, 10), (2, 15), (3, 25), (4, 125)]
+    assert rows(once, "line_id", "total") == [(1, 10), (2, 15), (4, 115)]
+    assert rows(minimums, "window_start", "min_value") == [(1000, 5.0), (1100, 7.0)]
+    assert rows(counted) == [(1, 0, "ka", 1), (1, 1, "lo", 1), (2, 0, "ka", 2), (3, 0, "lo", 2), (3, 1, "ka", 3)]
+    assert rows(sums, "event_id", "total") == [(1, 4), (2, 10), (3, 9)]
+
+
+def test_lost_results_stop_the_job(spark, scratch):
+    from feedwork.streaming.batches import BatchTables
+
+    tables = BatchTables(spark, scratch)
+    tables.write(spark.createDataFrame([], "x long"), "out", 0)
+    again = BatchTables(spark, scratch)
+    again.write(spark.createDataFrame([(1,)], "x long"), "out", 1)
+    assert rows(again.read_all("out", "x long")) == [(1,)]
+    with pytest.raises(RuntimeError, match="lost"):
+        BatchTables(spark, os.path.join(scratch, "elsewhere")).write(spark.createDataFrame([(1,)], "x long"), "out", 1)
+
+
+def test_seconds_at_both_ends_of_64_bits(spark, scratch):
+    first, last = -2**63, 2**63 - 1
+    lines = [f"a,{first},1", "a,101,5", "a,102,4", f"a,{first},0", f"a,{last},2", "a,103,3", f"a,{last},1"]
+    land(spark, f"{scratch}/sensor_feed.parquet", SENSOR_SCHEMA, sensor_rows(lines))
+    got = streams.sensor_window_min_stream(spark, scratch, f"{scratch}/run")
+    assert rows(got) == [("a", 100, 110, 4.0), ("a", last - 7, None, 1.0), ("a", None, None, 1.0)]
+    every = sensors.sensor_window_min_batch(spark, scratch)
+    assert rows(every) == [("a", 100, 110, 3.0), ("a", last - 7, None, 1.0), ("a", None, None, 0.0)]
+    assert rows(sensors.sensor_late_lines(spark, scratch), "line_id") == [(4,), (6,)]
+    assert rows(sensors.sensor_late_counts(spark, scratch)) == [("a", 2)]
+
+
 def test_sales_dedup_stream_counts_each_sale_once(spark, scratch):
     landing, root = os.path.join(scratch, "landing"), os.path.join(scratch, "run")
     land(spark, landing, STORE_SCHEMA, sales_rows(["a,10,1", "a,10,1", "b,5", "c,7,2"]))
@@ -113,11 +167,11 @@ def test_exact_window_stream_matches_batch_and_resumes(spark, scratch):
     second = ["a,103,1", "a,111,2", "b,111,NaN", "b,112,4"]
     third = ["a,200,0", "a,199,8"]
     land(spark, landing, SENSOR_SCHEMA, sensor_rows(first))
-    start_window_min_exact(spark, landing_stream(spark, landing, SENSOR_SCHEMA), root, rows_per_bucket=1)
+    start_window_min_exact(spark, landing_stream(spark, landing, SENSOR_SCHEMA), root, slot_seconds=1)
     land(spark, landing, SENSOR_SCHEMA, sensor_rows(second, start=4))
-    start_window_min_exact(spark, landing_stream(spark, landing, SENSOR_SCHEMA), root, rows_per_bucket=1)
+    start_window_min_exact(spark, landing_stream(spark, landing, SENSOR_SCHEMA), root, slot_seconds=1)
     land(spark, landing, SENSOR_SCHEMA, sensor_rows(third, start=8))
-    job = start_window_min_exact(spark, landing_stream(spark, landing, SENSOR_SCHEMA), root, rows_per_bucket=1)
+    job = start_window_min_exact(spark, landing_stream(spark, landing, SENSOR_SCHEMA), root, slot_seconds=1)
     got = {(r[0], r[1]): r[3] for r in job.result().collect()}
     assert got[("a", 100)] == 5.0          # 102 and 103 came after 115 and were dropped
     assert got[("a", 110)] == 2.0
@@ -152,10 +206,10 @@ def test_word_streams(spark, scratch):
     landing = os.path.join(scratch, "landing")
     run1, run2 = os.path.join(scratch, "r1"), os.path.join(scratch, "r2")
     land(spark, landing, TEXT_SCHEMA, [(1, "p", 1, "red fox red")])
-    jobs.start_running_word_count(spark, landing_stream(spark, landing, TEXT_SCHEMA), run1, rows_per_bucket=1)
+    jobs.start_running_word_count(spark, landing_stream(spark, landing, TEXT_SCHEMA), run1, slot_lines=1)
     jobs.start_word_count(spark, landing_stream(spark, landing, TEXT_SCHEMA), run2)
     land(spark, landing, TEXT_SCHEMA, [(2, "p", 2, "blue fox red")])
-    running = jobs.start_running_word_count(spark, landing_stream(spark, landing, TEXT_SCHEMA), run1)
+    running = jobs.start_running_word_count(spark, landing_stream(spark, landing, TEXT_SCHEMA), run1, slot_lines=1)
     counts = jobs.start_word_count(spark, landing_stream(spark, landing, TEXT_SCHEMA), run2)
     assert rows(running, "line_id", "pos", "word", "n") == [(1, 0, "red", 1), (1, 1, "fox", 1), (1, 2, "red", 2),
                                                             (2, 0, "blue", 1), (2, 1, "fox", 2), (2, 2, "red", 3)]
@@ -176,8 +230,8 @@ def test_tagged_streams(spark, scratch):
     rolling = jobs.start_rolling_sum(spark, landing_stream(spark, landing, TAGGED_SCHEMA), d2)
     parity = jobs.start_parity_split(spark, landing_stream(spark, landing, TAGGED_SCHEMA), d3)
     assert rows(unique, "event_id") == [(1,), (2,), (3,)]
-    # the copy of event 1 in the second delivery comes after the first batch
-    assert sorted(r[2] for r in rolling.collect()) == [4, 8, 8, 9, 12]
+    # the copy of event 1 in the second delivery counts before event 2
+    assert rows(rolling, "event_id", "total") == [(1, 4), (1, 8), (1, 12), (2, 12), (3, 9)]
     assert rows(parity.where(F.col("output") != "main"), "event_id", "output") == [
         (1, "even"), (1, "even"), (1, "even"), (3, "odd")]
 
