@@ -10,8 +10,13 @@ from __future__ import annotations
 import argparse
 import sys
 
-from feedwork.plans import orders, sales, sensors, streams, tagged, words
+from pyspark.sql import SparkSession
+
+from feedwork.plans import order_changes, orders, sales, sensors, streams, tagged, words
+from feedwork.schemas import STORE_FEED
 from feedwork.session import build_session
+from feedwork.sources.feeds import landing_stream
+from feedwork.streaming.live import LiveSalesTotal
 
 JOBS = {
     "order_extract_first_ten": orders.order_extract_first_ten,
@@ -23,6 +28,12 @@ JOBS = {
     "order_scan_bound_source": orders.order_scan_bound_source,
     "distinct_source_ids": orders.distinct_source_ids,
     "order_source_counts": orders.order_source_counts,
+    "order_change_sync": order_changes.order_change_sync,
+    "order_status_history": order_changes.order_status_history,
+    "order_status_flow": order_changes.order_status_flow,
+    "order_copy_audit": order_changes.order_copy_audit,
+    "store_day_report": sales.store_day_report,
+    "sales_with_store_names": sales.sales_with_store_names,
     "sales_lines_clean": sales.sales_lines_clean,
     "sales_line_quarantine": sales.sales_line_quarantine,
     "parse_sales_strict": sales.parse_sales_strict,
@@ -45,10 +56,13 @@ JOBS = {
     "sensor_late_counts": sensors.sensor_late_counts,
     "sensor_dedup_lines": sensors.sensor_dedup_lines,
     "sensor_file_quality": sensors.sensor_file_quality,
+    "sensor_outages": sensors.sensor_outages,
+    "sensor_file_load_strict": sensors.sensor_file_load_strict,
     "sensor_window_min_stream": streams.sensor_window_min_stream,
     "sensor_window_min_batched_watermark": streams.sensor_window_min_batched_watermark,
     "sensor_window_min_merge": streams.sensor_window_min_merge,
     "sensor_feed_ingest": streams.sensor_feed_ingest,
+    "file_keywords": words.file_keywords,
     "text_line_scan": words.text_line_scan,
     "split_words": words.split_words_job,
     "word_pairs": words.word_pairs_job,
@@ -81,6 +95,23 @@ JOBS = {
 DEFAULT_JOB = "order_extract_first_ten"
 
 
+def follow_sales(spark: SparkSession, folder: str, run_dir: str, interval: float) -> int:
+    """Print the shared sales total whenever it changes, until interrupted."""
+    feed = landing_stream(spark, folder, STORE_FEED)
+    job, shown = LiveSalesTotal(spark, feed, run_dir, f"{interval} seconds"), None
+    try:
+        while not job.wait(interval):
+            now = job.total().first()
+            if now != shown:
+                print(f"{now['lines']} lines, total {now['total']}", flush=True)
+            shown = now
+    except KeyboardInterrupt:
+        pass
+    finally:
+        job.stop()
+    return 0
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="feedwork", description=__doc__,
                                      formatter_class=argparse.RawDescriptionHelpFormatter)
@@ -89,6 +120,10 @@ def main(argv: list[str] | None = None) -> int:
                         "(for text_line_scan: the folder the text files land in)")
     parser.add_argument("--master", default="local[*]")
     parser.add_argument("--show", type=int, default=20, help="rows to print")
+    parser.add_argument("--live", metavar="FOLDER", help="keep the shared sales total over the files landing in FOLDER, "
+                        "with its state in --run, and print it whenever it changes, until interrupted")
+    parser.add_argument("--run", help="run folder of --live; the same folder resumes")
+    parser.add_argument("--interval", type=float, default=1.0, help="seconds between looks for new files")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
     if args.list:
@@ -96,6 +131,10 @@ def main(argv: list[str] | None = None) -> int:
             doc = (JOBS[name].__doc__ or "").strip().splitlines()[0]
             print(f"{name:40s} {doc}")
         return 0
+    if args.live:
+        if not args.run:
+            parser.error("--run is required")
+        return follow_sales(build_session(args.master), args.live, args.run, args.interval)
     if not args.tables:
         parser.error("--tables is required")
     if args.job not in JOBS:

@@ -83,16 +83,17 @@ def flat_record(ids: DataFrame) -> DataFrame:
     return ids.select(*record_columns(ids))
 
 
-def full_record(orders: DataFrame) -> DataFrame:
+def full_record(orders: DataFrame, *more: Column | str) -> DataFrame:
     """All 24 fields taken from the table columns of the same name, unchanged,
-    with nulls in ``source_id``, ``status`` and ``payment_status`` read as 0."""
+    with nulls in ``source_id``, ``status`` and ``payment_status`` read as 0;
+    then the columns ``more``."""
     cols = []
     for name, spark_type in ORDER_RECORD_FIELDS:
         c = F.col(name).cast(spark_type)
         if name in ZERO_DEFAULT_FIELDS:
             c = F.coalesce(c, F.lit(0).cast(spark_type))
         cols.append(c.alias(name))
-    return orders.select(*cols)
+    return orders.select(*cols, *more)
 
 
 def nest_record(flat: DataFrame) -> DataFrame:

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedwork.operators.orders import (
-    ORDER_RECORD_COLUMNS,
     ORDER_RECORD_FIELDS,
     ORDER_SOURCE_LABEL,
     ZERO_DEFAULT_FIELDS,
@@ -256,6 +255,11 @@ def _record_sql(full: bool) -> str:
     return ", ".join(cols)
 
 
+def full_record_sql() -> str:
+    """The select list of a record with every field from the table."""
+    return _record_sql(True)
+
+
 ORDER_RECORD_SQL = f"SELECT {_record_sql(False)} FROM oms_orders"
 ORDER_FULL_RECORD_SQL = f"SELECT {_record_sql(True)} FROM oms_orders"
 ORDER_ENVELOPE_SQL = f"SELECT {_record_sql(False)}, CAST({FIXED_CLOCK_MS} AS BIGINT) AS ingest_ms FROM oms_orders"

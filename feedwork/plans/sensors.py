@@ -31,6 +31,8 @@ from feedwork.sinks.labelled import all_or_nothing, write_table
 from feedwork.sources.tables import read_table
 
 FEED = "sensor_feed"
+# A sensor that sends nothing for longer is out.
+MAX_SILENCE_SECONDS = 300
 
 
 def parsed_readings(feed: DataFrame) -> DataFrame:
@@ -187,6 +189,45 @@ def sensor_file_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sum((~reading_is_valid("line")).cast("long")).alias("bad_lines"))
 
 
+def sensor_file_load_strict(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load landed sensor files all or nothing: a bad line rejects its file.
+
+    Rejected files are listed first (``<out>/rejected``: the file, its number
+    of bad lines and the first of them); the readings of all other files then
+    go to ``<out>/readings``. The list has a row per rejected file, so it is
+    joined as its size allows, and no file has to fit in a task.
+    """
+    feed = read_table(spark, tables_dir, FEED)
+    out = out_dir or new_run_dir(spark, "sensor_file_load_strict")
+    rejected = bad_readings(feed).groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("bad_lines"), F.min("line_id").alias("line_id"), F.min_by("line", "line_id").alias("line"))
+    write_table(rejected, f"{out}/rejected")
+    listed = spark.read.parquet(f"{out}/rejected").select(F.col("source_file").alias("rejected_file"))
+    accepted = valid_readings(feed).join(listed, F.col("source_file").eqNullSafe(F.col("rejected_file")), "left_anti")
+    write_table(accepted.select("line_id", "source_file", "sensor_id", "ts_s", "value"), f"{out}/readings")
+    return spark.read.parquet(f"{out}/readings")
+
+
+def sensor_outages(spark: SparkSession, tables_dir: str, max_silence_s: int = MAX_SILENCE_SECONDS,
+                   rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+    """When each sensor fell silent for more than ``max_silence_s`` seconds:
+    from one reading to the next, or without end where the newest reading of
+    all sensors is that much later."""
+    readings = valid_readings(read_table(spark, tables_dir, FEED)).select("sensor_id", "ts_s")
+    before = running_aggregate(readings, "ts_s", order_by=["ts_s"], partition_by=["sensor_id"], how="max",
+                               bucket=range_buckets(readings, F.col("ts_s"), rows_per_bucket).bucketing(F.col("ts_s")),
+                               include_current=False, out="silent_from")
+    # A difference beyond 64 bits is null and long enough.
+    silent = lambda start, end: F.coalesce(F.try_subtract(end, start) > max_silence_s, F.lit(True))
+    ended = before.where(F.col("silent_from").isNotNull() & silent(F.col("silent_from"), F.col("ts_s"))).select(
+        "sensor_id", "silent_from", F.col("ts_s").alias("silent_to"))
+    last = readings.groupBy("sensor_id").agg(F.max("ts_s").alias("silent_from"))
+    newest = F.lit(last.agg(F.max("silent_from")).first()[0]).cast("long")
+    lasting = last.where(silent(F.col("silent_from"), newest)).select(
+        "sensor_id", "silent_from", F.lit(None).cast("long").alias("silent_to"))
+    return ended.unionByName(lasting)
+
+
 # --------------------------------------------------------------------------
 # Reference SQL (DuckDB, tables registered as views under their names)
 
@@ -246,3 +287,11 @@ SENSOR_FILE_QUALITY_SQL = VALID_READINGS_SQL + """
 SELECT source_file, count(*) AS lines, CAST(sum(CASE WHEN ok THEN 0 ELSE 1 END) AS BIGINT) AS bad_lines
 FROM marked GROUP BY source_file"""
 SENSOR_FEED_COPY_SQL = "SELECT line_id, received_at, source_file, line FROM sensor_feed"
+SENSOR_FILE_LOAD_SQL = VALID_READINGS_SQL + """
+SELECT line_id, source_file, sensor_id, ts_s, value FROM readings
+WHERE source_file NOT IN (SELECT source_file FROM bad)"""
+SENSOR_OUTAGES_SQL = VALID_READINGS_SQL + """,
+gaps AS (
+  SELECT sensor_id, ts_s AS silent_from, lead(ts_s) OVER (PARTITION BY sensor_id ORDER BY ts_s) AS silent_to
+  FROM (SELECT DISTINCT sensor_id, ts_s FROM readings))
+SELECT * FROM gaps WHERE coalesce(silent_to, (SELECT max(ts_s) FROM readings)) - silent_from > 300"""

@@ -19,6 +19,11 @@ TAGGED_EVENTS = "event_id bigint, tag string, value int, emitted_at timestamp"
 # The order-management table: the order record's fields plus change times.
 OMS_ORDERS = (", ".join(f"{name} {spark_type}" for name, spark_type in ORDER_RECORD_FIELDS)
               + ", created_at timestamp, updated_at timestamp")
+# The order-management table's change log: what was done to which order, and
+# its record afterwards.
+OMS_ORDER_CHANGES = ("change_id bigint, op string, "
+                     + ", ".join(f"{name} {spark_type}" for name, spark_type in ORDER_RECORD_FIELDS)
+                     + ", created_at timestamp, updated_at timestamp, arrived_at timestamp")
 # A text file read as lines.
 TEXT_FILE_LINE = "value string"
 
@@ -28,4 +33,5 @@ TABLES = {
     "text_lines": TEXT_LINES,
     "tagged_events": TAGGED_EVENTS,
     "oms_orders": OMS_ORDERS,
+    "oms_order_changes": OMS_ORDER_CHANGES,
 }

@@ -19,7 +19,8 @@ from conftest import data_root
 STREAM_OR_WRITING = {name for name in JOBS if "stream" in name or name.endswith("_ingest")} | {
     "order_extract_first_ten", "order_extract_full", "order_extract_incremental", "sales_lines_clean",
     "sales_line_quarantine", "sensor_readings_clean", "sensor_line_quarantine", "word_count_batch",
-    "tag_unmatched", "text_line_scan", "parse_sales_strict", "parse_readings_strict", "word_pairs_strict"}
+    "tag_unmatched", "text_line_scan", "order_change_sync", "sensor_file_load_strict", "file_keywords",
+    "parse_sales_strict", "parse_readings_strict", "word_pairs_strict"}
 BATCH_JOBS = sorted(set(JOBS) - STREAM_OR_WRITING)
 
 

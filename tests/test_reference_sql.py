@@ -10,11 +10,11 @@ import os
 import duckdb
 import pytest
 
-from feedwork.plans import orders, sales, sensors, streams, tagged, words
+from feedwork.plans import order_changes, orders, sales, sensors, streams, tagged, words
 
 from conftest import data_root
 
-TABLES = ["sensor_feed", "store_feed", "oms_orders", "text_lines", "tagged_events", "events", "documents"]
+TABLES = ["sensor_feed", "store_feed", "oms_orders", "oms_order_changes", "text_lines", "tagged_events", "events", "documents"]
 
 JOBS = {
     "order_nest_record": (orders.order_nest_record, orders.ORDER_RECORD_SQL),
@@ -24,6 +24,15 @@ JOBS = {
     "order_scan_bound_source": (orders.order_scan_bound_source, orders.ORDERS_ABOVE_BOUND_SQL),
     "distinct_source_ids": (orders.distinct_source_ids, orders.DISTINCT_SOURCE_IDS_SQL),
     "order_source_counts": (orders.order_source_counts, orders.ORDER_SOURCE_COUNTS_SQL),
+    "order_change_sync": (order_changes.order_change_sync, order_changes.ORDER_COPY_SQL),
+    "order_status_history": (order_changes.order_status_history, order_changes.ORDER_STATUS_HISTORY_SQL),
+    "order_status_flow": (order_changes.order_status_flow, order_changes.ORDER_STATUS_FLOW_SQL),
+    "order_copy_audit": (order_changes.order_copy_audit, order_changes.ORDER_COPY_AUDIT_SQL),
+    "store_day_report": (sales.store_day_report, sales.STORE_DAY_REPORT_SQL),
+    "sales_with_store_names": (sales.sales_with_store_names, sales.SALES_WITH_STORE_NAMES_SQL),
+    "sensor_file_load_strict": (sensors.sensor_file_load_strict, sensors.SENSOR_FILE_LOAD_SQL),
+    "sensor_outages": (sensors.sensor_outages, sensors.SENSOR_OUTAGES_SQL),
+    "file_keywords": (words.file_keywords, words.FILE_KEYWORDS_SQL),
     "sales_running_total_stream": (streams.sales_running_total_stream, sales.SALES_RUNNING_TOTAL_ARRIVAL_SQL),
     "sales_total_latest": (streams.sales_total_latest, sales.SALES_TOTAL_SQL),
     "sales_running_total_batch": (sales.sales_running_total_batch, sales.SALES_RUNNING_TOTAL_BY_SEQ_SQL),
