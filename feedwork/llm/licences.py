@@ -138,8 +138,11 @@ def scan_licences(spark: SparkSession, documents: DataFrame, known: list[tuple[s
     listed = with_digest(given).groupBy("digest").agg(F.min("name").alias("name"))
     outlines = given.select(outline(F.col("text")).alias("outline")).distinct()
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    lines = texts.select("doc_id", F.lit(False).alias("whole"), F.explode(F.split("text", "\n")).alias("text"))
-    likely = texts.withColumn("whole", F.lit(True)).unionByName(lines).withColumn("outline", outline(F.col("text"))).join(F.broadcast(outlines), "outline", "left_semi")
+    # A text's outline is that of its lines put together, so each is made once.
+    lines = texts.select("doc_id", "text", F.transform(F.split("text", "\n"), lambda line: F.struct(F.lit(False).alias("whole"), line.alias("text"), outline(line).alias("outline"))).alias("lines"))
+    whole = F.struct(F.lit(True).alias("whole"), F.col("text"), F.array_join("lines.outline", "").alias("outline"))
+    parts = lines.select("doc_id", F.explode(F.array_append("lines", whole)).alias("part")).select("doc_id", "part.*")
+    likely = parts.join(F.broadcast(outlines), "outline", "left_semi")
     found = with_digest(likely).join(F.broadcast(listed), "digest")
     licences = found.groupBy(F.col("doc_id").alias("id")).agg(
         F.min(F.when(F.col("whole"), F.col("name"))).alias("licence"),
