@@ -29,8 +29,9 @@ VARYING = "|".join([
     r"(?<=copyright )(?:holder|owner)s?\b",
     r"(?<=http)s\b",
 ])
-# Letters and digits that no equivalent spelling adds or leaves out.
-STEADY = "abfgijkmpqtvxy0-9"
+# Letters and digits that no equivalent spelling adds or leaves out. The
+# frequent ones (a, i and t) are left out too: they tell little and take time.
+STEADY = "bfgjkmpqvxy0-9"
 COPYRIGHT_LINE = r"(?im)^[\s*#/;-]*(?:copyright\b[^\n]*(?:\d{4}|\(c\)|©)|\(c\)|©|all rights reserved)[^\n]*$"
 
 MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:
