@@ -117,13 +117,13 @@ def canonical(text: Column) -> Column:
 
 def outline(text: Column) -> Column:
     """The steady letters of a text's canonical form, without making the form:
-    texts with equal forms have equal outlines, which take far less time."""
-    return F.regexp_replace(F.lower(F.regexp_replace(text, COPYRIGHT_LINE, "")), f"[^{STEADY}]+", "")
+    texts with equal forms have equal outlines, which take far less time. Empty for null."""
+    return F.coalesce(F.regexp_replace(F.lower(F.regexp_replace(text, COPYRIGHT_LINE, "")), f"[^{STEADY}]+", ""), F.lit(""))
 
 
-def with_digest(texts: DataFrame) -> DataFrame:
-    """Adds the digest of ``text``; texts of which nothing is left are dropped."""
-    return texts.withColumn("form", canonical(F.col("text"))).filter("form <> ''").withColumn("digest", F.sha2("form", 256)).drop("text", "form")
+def digest(text: Column) -> Column:
+    """The digest of a text's canonical form; empty for null."""
+    return F.coalesce(F.sha2(canonical(text), 256), F.lit(""))
 
 
 def scan_licences(spark: SparkSession, documents: DataFrame, known: list[tuple[str, str]] = KNOWN_LICENCES) -> DataFrame:
@@ -136,12 +136,14 @@ def scan_licences(spark: SparkSession, documents: DataFrame, known: list[tuple[s
     without an id. Rows that repeat an id are one document.
     """
     given = spark.createDataFrame(known, "name string, text string")
-    listed = with_digest(given).groupBy("digest").agg(F.min("name").alias("name"))
+    listed = given.filter(canonical(F.col("text")) != "").groupBy(digest(F.col("text")).alias("digest")).agg(F.min("name").alias("name"))
     outlines = given.select(outline(F.col("text")).alias("outline")).distinct()
+    # Neither outlines nor digests are ever null, and no filter asks for the form:
+    # such a filter would move ahead of the first join and make every text's form.
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     lines = texts.select("doc_id", F.lit(False).alias("whole"), F.explode(F.split("text", "\n")).alias("text"))
     likely = texts.withColumn("whole", F.lit(True)).unionByName(lines).withColumn("outline", outline(F.col("text"))).join(F.broadcast(outlines), "outline", "left_semi")
-    found = with_digest(likely).join(F.broadcast(listed), "digest")
+    found = likely.withColumn("digest", digest(F.col("text"))).join(F.broadcast(listed), "digest")
     licences = found.groupBy(F.col("doc_id").alias("id")).agg(
         F.min(F.when(F.col("whole"), F.col("name"))).alias("licence"),
         F.array_sort(F.collect_set(F.when(~F.col("whole"), F.col("name")))).alias("notices"),
