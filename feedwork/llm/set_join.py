@@ -9,9 +9,13 @@ Only sets that might be alike need to meet in one tree. Alike sets have several
 keys from their lowest shingles in common (see ``low_keys``), and at least one
 of these is among the rarest that each of them shares with others. Sets are drawn
 into one family by such rare shingles alone, so lines and passages that many
-texts repeat don't tie strangers together. Each family gets its trees; large
-families are cut into blocks, and every pair of blocks is joined by a task of
-its own.
+texts repeat don't tie strangers together. Each family gets its trees.
+
+Large families are cut into blocks. Their sets are dealt to blocks twice, in
+different ways, and joined within these: sets that have many near copies then
+hang together already, though each was sent out only twice. What is left are
+sets that share a rare shingle with one they aren't linked with. These alone
+are drawn into families again, and every pair of their blocks is joined.
 """
 
 from __future__ import annotations
@@ -20,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedwork.llm.components import connected_components, merged_links
@@ -143,8 +147,8 @@ def whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator
         yield pa.Table.from_batches(held)
 
 
-def families(scratch: Scratch, sets: DataFrame) -> DataFrame:
-    """Sets that may be alike, drawn together: doc_id, family.
+def rare_keys(scratch: Scratch, sets: DataFrame) -> DataFrame:
+    """The keys that draw sets together: doc_id, key. Alike sets have one in common.
 
     Of the low keys that a set shares with any other, ``needed`` are common
     with each alike set. Counted from the rarest, the first of these comes
@@ -154,12 +158,42 @@ def families(scratch: Scratch, sets: DataFrame) -> DataFrame:
     shared = scratch.save(keys.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1"))
     ranked = keys.join(shared, "key").groupBy("doc_id", "needed").agg(F.sort_array(F.collect_list(F.struct("n", "key"))).alias("found"))
     rarest = F.slice("found", F.lit(1), F.size("found") - F.col("needed") + 1)
-    drawn = scratch.save(ranked.filter("size(found) >= needed").select("doc_id", F.explode(rarest).alias("rare")).select("doc_id", "rare.key"))
+    return scratch.save(ranked.filter("size(found) >= needed").select("doc_id", F.explode(rarest).alias("rare")).select("doc_id", "rare.key"))
+
+
+def families(scratch: Scratch, drawn: DataFrame) -> DataFrame:
+    """Sets that are connected by common keys: doc_id, family."""
     firsts = drawn.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).filter("first < last").select("key", "first")
     links = drawn.join(firsts, "key").filter("doc_id <> first").select(F.col("doc_id").alias("a"), F.col("first").alias("b")).distinct()
     return connected_components(scratch, links).select(F.col("node").alias("doc_id"), F.col("component").alias("family"))
 
 
+def still_apart(drawn: DataFrame, components: DataFrame) -> DataFrame:
+    """The rows of ``drawn`` whose key is held by sets of several components."""
+    held = drawn.join(components.withColumnRenamed("node", "doc_id"), "doc_id")
+    keys = held.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
+    return held.join(keys.select("key"), "key").select("doc_id", "key")
+
+
+def dealt_twice() -> Column:
+    """A set's place in its family for each of two ways to deal out the sets,
+    or its only place where there is one block."""
+    blocks = F.col("blocks")
+
+    def place(way: Column) -> Column:
+        block = (way * blocks + F.pmod(F.xxhash64("doc_id", way), blocks)).cast("int")
+        return F.struct(block.alias("low"), block.alias("high"), block.alias("block"))
+
+    return F.transform(F.sequence(F.lit(0), F.least(blocks - 1, F.lit(1))), place)
+
+
+def with_every_block() -> Column:
+    """A set's places for meeting the sets of each block of its family."""
+    own = F.pmod(F.xxhash64("doc_id"), "blocks").cast("int")
+    place = lambda other: F.struct(F.least(own, other).alias("low"), F.greatest(own, other).alias("high"), own.alias("block"))
+    return F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), place)
+
+
 def join_alike(spark: SparkSession, documents: DataFrame, width: int, percent: int) -> DataFrame:
     """Link all texts whose shingle sets have at least the given likeness.
 
@@ -193,21 +227,12 @@ def join_alike(spark: SparkSession, documents: DataFrame, width: int, percent: i
     # Equal sets go into the trees once, under the smallest id.
     classes = scratch.save(sizes.filter("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("class")))
     single = sets.join(classes.hint("merge"), F.col("doc_id") == F.col("class"), "left_semi")
-    members = families(scratch, single).join(sizes.select("doc_id", "n_shingles"), "doc_id")
-    blocks = F.ceil(F.greatest(F.count("*") / BLOCK_SETS, F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int")
-    counts = members.groupBy("family").agg(blocks.alias("blocks"))
-    members = scratch.save(members.join(counts, "family").select("doc_id", "family", "blocks", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int").alias("block")))
 
     def load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = pa.array([s.tobytes() for s in shingle_sets(batch["text"], width)], pa.binary())
             yield batch.drop_columns(["text"]).append_column("shingles", found)
 
-    # Members grow with the texts, so they are never sent to every worker.
-    loaded = texts.join(members.hint("merge"), "doc_id").mapInArrow(load, "doc_id long, family long, blocks int, block int, shingles binary")
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    met = loaded.withColumn("other", other).select("family", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "doc_id", "shingles")
-
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in whole_groups(batches, ["family", "low", "high"]):
             ids, block = np.asarray(group["doc_id"]), np.asarray(group["block"])
@@ -218,8 +243,30 @@ def join_alike(spark: SparkSession, documents: DataFrame, width: int, percent: i
                 nodes, roots = merged_links(ids[a[x]], ids[b[y]])
                 yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), pa.array(roots, pa.int64())], ["a", "b"])
 
-    by_pair = met.repartition("family", "low", "high").sortWithinPartitions("family", "low", "high")
-    components = connected_components(scratch, by_pair.mapInArrow(compare, "a long, b long")).withColumnRenamed("node", "class")
+    def joined(drawn: DataFrame, places: Column) -> tuple[DataFrame, DataFrame]:
+        """The members of the families that ``drawn`` makes, and the links
+        found between those that meet in one of their ``places``."""
+        members = families(scratch, drawn).join(sizes.select("doc_id", "n_shingles"), "doc_id")
+        blocks = F.ceil(F.greatest(F.count("*") / BLOCK_SETS, F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int")
+        counts = members.groupBy("family").agg(blocks.alias("blocks"))
+        members = scratch.save(members.join(counts, "family").select("doc_id", "family", "blocks", places.alias("places")))
+        # Members grow with the texts, so they are never sent to every worker.
+        loaded = texts.join(members.drop("blocks").hint("merge"), "doc_id").mapInArrow(
+            load, "doc_id long, family long, places array<struct<low int, high int, block int>>, shingles binary")
+        met = loaded.select("family", "doc_id", "shingles", F.inline("places"))
+        by_place = met.repartition("family", "low", "high").sortWithinPartitions("family", "low", "high")
+        return members, by_place.mapInArrow(compare, "a long, b long")
+
+    drawn = rare_keys(scratch, single)
+    members, links = joined(drawn, dealt_twice())
+    components = connected_components(scratch, links)
+    large = members.filter("blocks > 1").select("doc_id")
+    apart = scratch.save(still_apart(drawn.join(large, "doc_id"), components))
+    if not apart.isEmpty():
+        _, more = joined(apart, with_every_block())
+        known = components.select(F.col("node").alias("a"), F.col("component").alias("b"))
+        components = connected_components(scratch, more.unionByName(known))
+    components = components.withColumnRenamed("node", "class")
     described = sizes.join(classes, "digest", "left").join(components, "class", "left")
     return described.select("doc_id", "n_shingles", F.coalesce("component", "class", "doc_id").alias("component_id"))
 
