@@ -223,9 +223,10 @@ def join_alike(spark: SparkSession, documents: DataFrame, width: int, percent: i
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "digest", "low", "needed"])
 
     sets = scratch.save(texts.mapInArrow(describe, "doc_id long, n_shingles long, digest binary, low array<long>, needed int"))
-    sizes = sets.groupBy("doc_id").agg(F.max(F.struct("n_shingles", "digest")).alias("set")).select("doc_id", "set.*")
+    sizes = sets.groupBy("doc_id").agg(F.max(F.struct("n_shingles", "digest")).alias("set"), F.count("*").alias("texts")).select("doc_id", "texts", "set.*")
     # Equal sets go into the trees once, under the smallest id.
-    classes = scratch.save(sizes.filter("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("class")))
+    held = sets.filter("n_shingles > 0").select("doc_id", "digest")
+    classes = scratch.save(held.groupBy("digest").agg(F.min("doc_id").alias("class")))
     single = sets.join(classes.hint("merge"), F.col("doc_id") == F.col("class"), "left_semi")
 
     def load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -259,7 +260,9 @@ def join_alike(spark: SparkSession, documents: DataFrame, width: int, percent: i
 
     drawn = rare_keys(scratch, single)
     members, links = joined(drawn, dealt_twice())
-    components = connected_components(scratch, links)
+    # An id with several texts holds their classes together.
+    repeated = held.join(sizes.filter("texts > 1").select("doc_id"), "doc_id").join(classes, "digest")
+    components = connected_components(scratch, links.unionByName(repeated.select(F.col("doc_id").alias("a"), F.col("class").alias("b"))))
     large = members.filter("blocks > 1").select("doc_id")
     apart = scratch.save(still_apart(drawn.join(large, "doc_id"), components))
     if not apart.isEmpty():

@@ -43,6 +43,13 @@ def test_join_alike(spark, monkeypatch, percent, width):
     assert len(set(group)) < len(texts) / 2
 
 
+def test_an_id_with_two_texts_links_the_copies_of_both(spark):
+    one, two, other = (" ".join(f"{x}{i}" for i in range(40)) for x in "abc")
+    rows = [(5, one), (5, two), (3, one), (7, two), (6, other), (8, two + " more"), (9, None), (9, other)]
+    found = set_join.join_alike(spark, spark.createDataFrame(rows, "doc_id long, text string"), 3, 90).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == {3: 3, 5: 3, 7: 3, 8: 3, 6: 6, 9: 6}
+
+
 def test_trees_find_every_pair():
     rng = np.random.default_rng(1)
     for _ in range(40):
