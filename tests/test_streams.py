@@ -251,6 +251,17 @@ def test_text_files_as_a_stream(spark, scratch):
     assert sorted(r["line"] for r in got.collect()) == ["", "four", "one two", "three\r"]
 
 
+def test_small_text_files_share_a_micro_batch(spark, scratch):
+    landing, root = os.path.join(scratch, "landing"), os.path.join(scratch, "run")
+    os.makedirs(landing)
+    for i in range(70):
+        with open(os.path.join(landing, f"{i}.txt"), "w") as f:
+            f.write(f"{i}\nend")
+    got = jobs.start_text_line_stream(spark, landing, root, max_bytes_per_trigger=1 << 20)
+    assert rows(got) == sorted((f"{i}.txt", n, line) for i in range(70) for n, line in ((1, str(i)), (2, "end")))
+    assert sum(name.startswith("batch_id=") for name in os.listdir(os.path.join(root, "lines"))) == 1
+
+
 def test_labelled_write(spark, scratch):
     from feedwork.sinks.labelled import write_table
 
