@@ -52,6 +52,18 @@ def test_live_total_between_deliveries(spark, scratch):
     assert rows(spark.read.parquet(f"{root}/quarantine"), "line") == [("bad",)]
 
 
+def test_live_total_at_the_end_of_each_hour(spark, scratch):
+    """Hours (made up for the test) that land together are told apart."""
+    landing, root = os.path.join(scratch, "landing"), os.path.join(scratch, "run")
+    lines = ["a,10,1", "bad", "b,-4,2", "a,10,1"]
+    land(spark, landing, STORE_FEED, [(i, T0 + hour * HOUR, lines[i]) for i, hour in enumerate((0, 1, 3, 3))])
+    job = LiveSalesTotal(spark, landing_stream(spark, landing, STORE_FEED), root)
+    job.catch_up()
+    job.stop()
+    assert rows(job.hourly_totals(), "lines", "total") == [(1, 10), (1, 10), (3, 16)]
+    assert rows(job.total()) == [("total", 16, 3)]
+
+
 def test_orders_beside_sales(spark, scratch):
     orders(spark, scratch, [(1, "a", None, T0), (2, "a", None, T0), (3, None, None, T0), (4, "a", None, T0 + HOUR), (5, "c ", None, T0)])
     feed = [(1, T0, "a,5,1"), (2, T0 + HOUR, "a,5,1"), (3, T0, "a,-2"), (4, T0, "a,-2"), (5, T0, "b,7,2"), (6, T0, "c,1,3"), (7, T0, ",9,4"), (8, T0, "a,x,9")]
