@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from feedwork.llm import toxicity
@@ -59,3 +61,14 @@ def test_sample_is_bounded_in_bytes(spark):
     labels = spark.createDataFrame([(i, i % 2) for i, _ in docs], "doc_id long, toxic int")
     model = toxicity.learn(documents, labels, most_bytes=60_000)
     assert set(model.limits) == {None, "en"} or set(model.limits) == {None}
+
+
+def test_every_labelled_text_counts(spark, monkeypatch):
+    """Each word is in a few texts only, and no shard holds more than some of these."""
+    monkeypatch.setattr(toxicity, "LEAST_STEPS", 0)
+    words = [a + b + c for a in "bdfg" for b in "aeio" for c in ("la", "ne", "ro")]
+    docs = [(i, f"{words[i % len(words)]} " * 20) for i in range(20 * len(words))]
+    documents = spark.createDataFrame(docs, "doc_id long, text string").withColumn("lang", F.lit("en"))
+    model = toxicity.learn(documents, spark.createDataFrame([(i, i % 2) for i, _ in docs], "doc_id long, toxic int"), most_bytes=30_000)
+    keys = np.concatenate([keys for _, keys in toxicity.word_keys(pa.array(words))])
+    assert (model.rows(keys)[:, 0] > 0).all()
