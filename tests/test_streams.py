@@ -262,6 +262,20 @@ def test_small_text_files_share_a_micro_batch(spark, scratch):
     assert sum(name.startswith("batch_id=") for name in os.listdir(os.path.join(root, "lines"))) == 1
 
 
+def test_state_is_kept_outside_the_heap_whatever_the_session_has(spark):
+    from feedwork.streaming.batches import STATE_STORE, state_partitions
+
+    old = spark.conf.get(STATE_STORE)
+    default = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    spark.conf.set(STATE_STORE, default)
+    try:
+        with state_partitions(spark, 2):
+            assert spark.conf.get(STATE_STORE).endswith("RocksDBStateStoreProvider")
+        assert spark.conf.get(STATE_STORE) == default
+    finally:
+        spark.conf.set(STATE_STORE, old)
+
+
 def test_labelled_write(spark, scratch):
     from feedwork.sinks.labelled import write_table
 
