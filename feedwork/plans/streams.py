@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from feedwork.session import new_run_dir
-from feedwork.sources.tables import stream_table
+from feedwork.sources.tables import read_table, stream_table
 from feedwork.streaming import jobs
 from feedwork.streaming.windows import (
     start_window_min_exact,
@@ -20,6 +20,9 @@ from feedwork.streaming.windows import (
 # Files taken per micro-batch: a backlog of landed files is worked off in
 # batches of this size. No result depends on how files fall into batches.
 FILES_PER_TRIGGER = 1000
+# A task that keeps state aggregates the new rows of its partition in memory, so
+# a first backlog is dealt to partitions of about so many rows.
+STATE_ROWS = 500_000
 
 
 def _run_dir(spark: SparkSession, job: str, run_dir: str | None) -> str:
@@ -30,6 +33,13 @@ def _stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return stream_table(spark, tables_dir, name, max_files_per_trigger=FILES_PER_TRIGGER)
 
 
+def _state_partitions(spark: SparkSession, tables_dir: str, name: str) -> int:
+    """State partitions for a table of the size it has now: the cluster's cores,
+    or more for a large one. A resumed job keeps those it began with."""
+    rows = read_table(spark, tables_dir, name).count()
+    return max(spark.sparkContext.defaultParallelism, -(-rows // STATE_ROWS))
+
+
 def sensor_feed_ingest(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """Land the sensor feed exactly once; returns the landed table."""
     feed = _stream(spark, tables_dir, "sensor_feed")
@@ -75,7 +85,7 @@ def sensor_window_min_batched_watermark(spark: SparkSession, tables_dir: str,
     """Window minimum with Spark's micro-batch watermark (closed windows)."""
     feed = _stream(spark, tables_dir, "sensor_feed")
     root = _run_dir(spark, "sensor_window_min_batched_watermark", run_dir)
-    start_window_min_watermark(feed, root)
+    start_window_min_watermark(feed, root, partitions=_state_partitions(spark, tables_dir, "sensor_feed"))
     return spark.read.schema(
         "sensor_id string, window_start bigint, window_end bigint, min_value double"
     ).parquet(f"{root}/windows")
@@ -84,7 +94,8 @@ def sensor_window_min_batched_watermark(spark: SparkSession, tables_dir: str,
 def sensor_window_min_merge(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """Window minimums upserted as readings arrive, late ones included."""
     feed = _stream(spark, tables_dir, "sensor_feed")
-    return start_window_min_merge(spark, feed, _run_dir(spark, "sensor_window_min_merge", run_dir)).windows()
+    return start_window_min_merge(spark, feed, _run_dir(spark, "sensor_window_min_merge", run_dir),
+                                  partitions=_state_partitions(spark, tables_dir, "sensor_feed")).windows()
 
 
 def running_word_count_stream(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
@@ -96,7 +107,8 @@ def running_word_count_stream(spark: SparkSession, tables_dir: str, run_dir: str
 def word_count_stream(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """Current word counts kept by a streaming aggregate."""
     lines = _stream(spark, tables_dir, "text_lines")
-    return jobs.start_word_count(spark, lines, _run_dir(spark, "word_count_stream", run_dir))
+    return jobs.start_word_count(spark, lines, _run_dir(spark, "word_count_stream", run_dir),
+                                 partitions=_state_partitions(spark, tables_dir, "text_lines"))
 
 
 def rolling_sum_stream(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
@@ -120,4 +132,5 @@ def parity_split_stream(spark: SparkSession, tables_dir: str, run_dir: str | Non
 def tagged_dedup_stream(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """Tagged events with re-deliveries dropped, as a stream."""
     events = _stream(spark, tables_dir, "tagged_events")
-    return jobs.start_tagged_dedup(spark, events, _run_dir(spark, "tagged_dedup", run_dir))
+    return jobs.start_tagged_dedup(spark, events, _run_dir(spark, "tagged_dedup", run_dir),
+                                   partitions=_state_partitions(spark, tables_dir, "tagged_events"))

@@ -120,10 +120,16 @@ def start_window_min_exact(spark: SparkSession, feed: DataFrame, root: str,
 def start_window_min_watermark(feed: DataFrame, root: str, available_now: bool = True,
                                processing_time: str | None = None, partitions: int | None = None):
     """Window minimum with Spark's own watermark (1 s), append mode: each
-    window is written once the watermark passes its end."""
+    window is written once the watermark passes its end.
+
+    Few readings share a window, so they are dealt out before any are
+    aggregated: what a task holds then depends on ``partitions`` alone, not on
+    the size of the files it reads."""
+    partitions = partitions or feed.sparkSession.sparkContext.defaultParallelism
     readings = valid_readings(feed).withColumn("event_time", event_time("ts_s"))
     windows = (readings.withWatermark("event_time", f"{WATERMARK_DELAY_SECONDS} seconds")
-               .groupBy("sensor_id", F.window("event_time", f"{WINDOW_SECONDS} seconds"))
+               .select("sensor_id", F.window("event_time", f"{WINDOW_SECONDS} seconds").alias("window"), "value")
+               .repartition(partitions, "sensor_id", "window").groupBy("sensor_id", "window")
                .agg(F.min("value").alias("min_value"), has_nan("value").alias("has_nan")))
     out = windows.select(
         "sensor_id",
@@ -154,8 +160,10 @@ def start_window_min_merge(spark: SparkSession, feed: DataFrame, root: str,
                            partitions: int | None = None) -> WindowUpserts:
     """Every window kept in the state store (no lateness cut-off); the
     windows a micro-batch changed are upserted. Bad lines are quarantined by
-    a second query on the same feed."""
-    partials = window_partials(valid_readings(feed))
+    a second query on the same feed. Readings are dealt out first, as in
+    :func:`start_window_min_watermark`."""
+    partitions = partitions or spark.sparkContext.defaultParallelism
+    partials = window_partials(valid_readings(feed).repartition(partitions, "sensor_id", window_start("ts_s")))
     sink = WindowUpserts(spark, root)
     quarantine = write_stream(bad_readings(feed), f"{root}/quarantine", f"{root}/_checkpoint_quarantine",
                               available_now=available_now, processing_time=processing_time)

@@ -276,6 +276,19 @@ def test_state_is_kept_outside_the_heap_whatever_the_session_has(spark):
         spark.conf.set(STATE_STORE, old)
 
 
+def test_a_large_backlog_gets_more_state_partitions(spark, scratch, monkeypatch):
+    lines = [f"s{i},{100 + 20 * i},{i}" for i in range(30)]
+    land(spark, f"{scratch}/sensor_feed.parquet", SENSOR_SCHEMA, sensor_rows(lines))
+    few = streams.sensor_window_min_batched_watermark(spark, scratch, f"{scratch}/few")
+    monkeypatch.setattr(streams, "STATE_ROWS", 3)
+    many = streams.sensor_window_min_batched_watermark(spark, scratch, f"{scratch}/many")
+    assert rows(many) == rows(few) and len(rows(few)) == 29
+    merged = streams.sensor_window_min_merge(spark, scratch, f"{scratch}/merged")
+    assert rows(merged, "sensor_id", "min_value") == sorted((f"s{i}", float(i)) for i in range(30))
+    parts = lambda run: sum(name.isdigit() for name in os.listdir(f"{scratch}/{run}/_checkpoint/state/0"))
+    assert (parts("few"), parts("many"), parts("merged")) == (spark.sparkContext.defaultParallelism, 10, 10)
+
+
 def test_labelled_write(spark, scratch):
     from feedwork.sinks.labelled import write_table
 
