@@ -24,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedwork.llm.components import connected_components, merged_links
@@ -148,17 +148,18 @@ def whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator
 
 
 def rare_keys(scratch: Scratch, sets: DataFrame) -> DataFrame:
-    """The keys that draw sets together: doc_id, key. Alike sets have one in common.
+    """The keys that draw sets together: doc_id, keys. Alike sets have one in common.
 
     Of the low keys that a set shares with any other, ``needed`` are common
     with each alike set. Counted from the rarest, the first of these comes
     before the last needed - 1, for both sets alike.
     """
+    # Nearly all keys are held once. Counted where they meet, they move only once.
     keys = sets.select("doc_id", "needed", F.explode("low").alias("key"))
-    shared = scratch.save(keys.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1"))
-    ranked = keys.join(shared, "key").groupBy("doc_id", "needed").agg(F.sort_array(F.collect_list(F.struct("n", "key"))).alias("found"))
+    shared = keys.withColumn("n", F.count("*").over(Window.partitionBy("key"))).filter("n > 1")
+    ranked = shared.groupBy("doc_id", "needed").agg(F.sort_array(F.collect_list(F.struct("n", "key"))).alias("found"))
     rarest = F.slice("found", F.lit(1), F.size("found") - F.col("needed") + 1)
-    return scratch.save(ranked.filter("size(found) >= needed").select("doc_id", F.explode(rarest).alias("rare")).select("doc_id", "rare.key"))
+    return scratch.save(ranked.filter("size(found) >= needed").select("doc_id", rarest["key"].alias("keys")))
 
 
 def families(scratch: Scratch, drawn: DataFrame) -> DataFrame:
@@ -169,8 +170,9 @@ def families(scratch: Scratch, drawn: DataFrame) -> DataFrame:
 
 
 def still_apart(drawn: DataFrame, components: DataFrame) -> DataFrame:
-    """The rows of ``drawn`` whose key is held by sets of several components."""
-    held = drawn.join(components.withColumnRenamed("node", "doc_id"), "doc_id")
+    """The sets of ``drawn`` with those of their keys that sets of several
+    components hold: doc_id, key."""
+    held = drawn.join(components.withColumnRenamed("node", "doc_id"), "doc_id").select("doc_id", "component", F.explode("keys").alias("key"))
     keys = held.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
     return held.join(keys.select("key"), "key").select("doc_id", "key")
 
@@ -259,7 +261,7 @@ def join_alike(spark: SparkSession, documents: DataFrame, width: int, percent: i
         return members, by_place.mapInArrow(compare, "a long, b long")
 
     drawn = rare_keys(scratch, single)
-    members, links = joined(drawn, dealt_twice())
+    members, links = joined(drawn.select("doc_id", F.explode("keys").alias("key")), dealt_twice())
     # An id with several texts holds their classes together.
     repeated = held.join(sizes.filter("texts > 1").select("doc_id"), "doc_id").join(classes, "digest")
     components = connected_components(scratch, links.unionByName(repeated.select(F.col("doc_id").alias("a"), F.col("class").alias("b"))))
