@@ -72,3 +72,21 @@ def test_every_labelled_text_counts(spark, monkeypatch):
     model = toxicity.learn(documents, spark.createDataFrame([(i, i % 2) for i, _ in docs], "doc_id long, toxic int"), most_bytes=30_000)
     keys = np.concatenate([keys for _, keys in toxicity.word_keys(pa.array(words))])
     assert (model.rows(keys)[:, 0] > 0).all()
+
+
+def test_labelled_texts_without_words(spark):
+    docs = [(i, [None, "", "12 -", "bala kene", "bala duffer"][i % 5]) for i in range(200)]
+    documents = spark.createDataFrame(docs, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 5 == 4)) for i, _ in docs], "doc_id long, toxic int")
+    found = toxicity.score_toxicity(spark, documents, labels, F.col("doc_id") % 3 == 1).collect()
+    assert len(found) == 200 and all(r["predicted"] == (r["doc_id"] % 5 == 4) for r in found)
+
+
+def test_labels_are_not_sent_whole_to_every_worker(spark, monkeypatch):
+    """Even where they are few, so that a run's shape doesn't change with its size."""
+    monkeypatch.setattr(toxicity, "LEAST_STEPS", 0)
+    plans, save = [], toxicity.Scratch.save
+    monkeypatch.setattr(toxicity.Scratch, "save", lambda self, frame: plans.append(frame._jdf.queryExecution().toString()) or save(self, frame))
+    documents = spark.createDataFrame([(i, "bala kene") for i in range(20)], "doc_id long, text string").withColumn("lang", F.lit("en"))
+    toxicity.learn(documents, spark.createDataFrame([(i, i % 2) for i in range(20)], "doc_id long, toxic int"))
+    assert "SortMergeJoin" in plans[0] and "BroadcastHashJoin" not in plans[0]
