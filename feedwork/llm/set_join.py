@@ -148,7 +148,7 @@ def whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator
 
 
 def rare_keys(scratch: Scratch, sets: DataFrame) -> DataFrame:
-    """The keys that draw sets together: doc_id, key. Alike sets have one in common.
+    """The keys that draw sets together: doc_id, keys. Alike sets have one in common.
 
     Of the low keys that a set shares with any other, ``needed`` are common
     with each alike set. Counted from the rarest, the first of these comes
@@ -158,21 +158,23 @@ def rare_keys(scratch: Scratch, sets: DataFrame) -> DataFrame:
     shared = scratch.save(keys.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1"))
     ranked = keys.join(shared, "key").groupBy("doc_id", "needed").agg(F.sort_array(F.collect_list(F.struct("n", "key"))).alias("found"))
     rarest = F.slice("found", F.lit(1), F.size("found") - F.col("needed") + 1)
-    return scratch.save(ranked.filter("size(found) >= needed").select("doc_id", F.explode(rarest).alias("rare")).select("doc_id", "rare.key"))
+    return scratch.save(ranked.filter("size(found) >= needed").select("doc_id", rarest["key"].alias("keys")))
 
 
 def families(scratch: Scratch, drawn: DataFrame) -> DataFrame:
     """Sets that are connected by common keys: doc_id, family."""
+    drawn = drawn.select("doc_id", F.explode("keys").alias("key"))
     firsts = drawn.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).filter("first < last").select("key", "first")
     links = drawn.join(firsts, "key").filter("doc_id <> first").select(F.col("doc_id").alias("a"), F.col("first").alias("b")).distinct()
     return connected_components(scratch, links).select(F.col("node").alias("doc_id"), F.col("component").alias("family"))
 
 
 def still_apart(drawn: DataFrame, components: DataFrame) -> DataFrame:
-    """The rows of ``drawn`` whose key is held by sets of several components."""
-    held = drawn.join(components.withColumnRenamed("node", "doc_id"), "doc_id")
+    """The sets of ``drawn`` with those of their keys that sets of several
+    components hold."""
+    held = drawn.join(components.withColumnRenamed("node", "doc_id"), "doc_id").select("doc_id", "component", F.explode("keys").alias("key"))
     keys = held.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
-    return held.join(keys.select("key"), "key").select("doc_id", "key")
+    return held.join(keys.select("key"), "key").groupBy("doc_id").agg(F.collect_list("key").alias("keys"))
 
 
 def dealt_twice() -> Column:
@@ -244,15 +246,17 @@ def join_alike(spark: SparkSession, documents: DataFrame, width: int, percent: i
                 nodes, roots = merged_links(ids[a[x]], ids[b[y]])
                 yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), pa.array(roots, pa.int64())], ["a", "b"])
 
-    def joined(drawn: DataFrame, places: Column) -> tuple[DataFrame, DataFrame]:
+    def joined(drawn: DataFrame, places: Column, few: bool = False) -> tuple[DataFrame, DataFrame]:
         """The members of the families that ``drawn`` makes, and the links
-        found between those that meet in one of their ``places``."""
+        found between those that meet in one of their ``places``. Where members
+        may be ``few``, their texts are looked up without moving all others."""
         members = families(scratch, drawn).join(sizes.select("doc_id", "n_shingles"), "doc_id")
         blocks = F.ceil(F.greatest(F.count("*") / BLOCK_SETS, F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int")
         counts = members.groupBy("family").agg(blocks.alias("blocks"))
         members = scratch.save(members.join(counts, "family").select("doc_id", "family", "blocks", places.alias("places")))
-        # Members grow with the texts, so they are never sent to every worker.
-        loaded = texts.join(members.drop("blocks").hint("merge"), "doc_id").mapInArrow(
+        # Members grow with the texts, so they are sent to every worker only if Spark finds them few.
+        wanted = members.drop("blocks")
+        loaded = texts.join(wanted if few else wanted.hint("merge"), "doc_id").mapInArrow(
             load, "doc_id long, family long, places array<struct<low int, high int, block int>>, shingles binary")
         met = loaded.select("family", "doc_id", "shingles", F.inline("places"))
         by_place = met.repartition("family", "low", "high").sortWithinPartitions("family", "low", "high")
@@ -266,7 +270,7 @@ def join_alike(spark: SparkSession, documents: DataFrame, width: int, percent: i
     large = members.filter("blocks > 1").select("doc_id")
     apart = scratch.save(still_apart(drawn.join(large, "doc_id"), components))
     if not apart.isEmpty():
-        _, more = joined(apart, with_every_block())
+        _, more = joined(apart, with_every_block(), few=True)
         known = components.select(F.col("node").alias("a"), F.col("component").alias("b"))
         components = connected_components(scratch, more.unionByName(known))
     components = components.withColumnRenamed("node", "class")

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from feedwork.llm import set_join
+from feedwork.llm.scratch import Scratch
 
 
 def shingles(text, width):
@@ -50,6 +51,16 @@ def test_an_id_with_two_texts_links_the_copies_of_both(spark):
     assert {r["doc_id"]: r["component_id"] for r in found} == {3: 3, 5: 3, 7: 3, 8: 3, 6: 6, 9: 6}
 
 
+def test_keys_are_one_row_for_each_set(spark):
+    """However many keys a set shares, joins by its id see it once."""
+    sets = spark.createDataFrame([(1, 1, [5, 6, 7]), (2, 1, [5, 6, 8]), (3, 2, [6, 7, 9]), (4, 1, [10])], "doc_id long, needed int, low array<long>")
+    found = set_join.rare_keys(Scratch(spark, "test"), sets)
+    assert {r["doc_id"]: r["keys"] for r in found.collect()} == {1: [5, 7, 6], 2: [5, 6], 3: [7]}
+    components = spark.createDataFrame([(1, 1), (2, 1), (3, 3)], "node long, component long")
+    apart = set_join.still_apart(found, components)
+    assert sorted(tuple(r) for r in apart.collect()) == [(1, [7]), (3, [7])]
+
+
 def test_trees_find_every_pair():
     rng = np.random.default_rng(1)
     for _ in range(40):
