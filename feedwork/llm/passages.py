@@ -21,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -347,16 +348,21 @@ def without_passages(spark: SparkSession, documents: DataFrame, least_words: int
     def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             own = pa.RecordBatch.from_struct_array(batch["document"])
-            spans = ([(c["start"], c["end"]) for c in row] for row in batch["cuts"].to_pylist())
-            texts = [cut_words(text, s) for text, s in zip(own["text"].to_pylist(), spans)]
-            yield own.set_column(own.schema.get_field_index("text"), "text", pa.array(texts, pa.string()))
-
-    # The document's columns stay together, whatever their names.
+            texts, names = own["text"].to_pylist(), own.schema.names
+            spans = [None if text is None else row for text, row in zip(texts, batch["cuts"].to_pylist())]
+            texts = [text if row is None else cut_words(text, [(c["start"], c["end"]) for c in row]) for text, row in zip(texts, spans)]
+            own = own.set_column(names.index("text"), "text", pa.array(texts, pa.string()))
+            if "n_chars" in names:
+                sizes = pa.array([None if row is None else len(text) for text, row in zip(texts, spans)], pa.int64())
+                sizes = pc.if_else(pa.array([row is None for row in spans], pa.bool_()), own["n_chars"], sizes.cast(own["n_chars"].type))
+                own = own.set_column(names.index("n_chars"), "n_chars", sizes)
+            yield own.filter(pa.array([row is None or text.strip(" ") != "" for text, row in zip(texts, spans)], pa.bool_()))
+
+    # The document's columns stay together, whatever their names. Cuts grow with
+    # the documents, so they are never sent to every worker.
     whole = documents.select(F.col("doc_id").cast("long").alias("document_id"), F.struct("*").alias("document"))
-    touched = whole.join(cuts, F.col("document_id") == F.col("cut_id")).select("document", "cuts").mapInArrow(rewrite, documents.schema).filter(F.trim("text") != "")
-    if "n_chars" in documents.columns:
-        touched = touched.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType))
-    return documents.join(cuts, documents["doc_id"] == cuts["cut_id"], "left_anti").unionByName(touched)
+    both = whole.join(cuts.hint("merge"), F.col("document_id") == F.col("cut_id"), "left")
+    return both.select("document", "cuts").mapInArrow(rewrite, documents.schema)
 
 
 def cut_words(text: str, spans: list[tuple[int, int]]) -> str:

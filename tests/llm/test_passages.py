@@ -45,6 +45,17 @@ def test_planted_passages(spark):
     assert passages.without_passages(spark, documents.limit(0)).count() == 0
 
 
+def test_documents_meet_their_cuts_once(spark):
+    """One join, and a row without text that repeats the id of one with cuts stays."""
+    words = " ".join(f"w{i}" for i in range(60))
+    rows = [(1, words, 1), (2, "one " + words, 2), (2, None, 3), (3, "other", 4)]
+    left = passages.without_passages(spark, spark.createDataFrame(rows, "doc_id long, text string, n_chars int"))
+    assert sorted(tuple(r) for r in left.select("doc_id", F.trim("text"), "n_chars").collect() if r[1]) == [(1, words, 1), (2, "one", 4), (3, "other", 4)]
+    assert left.filter("text is null").collect() == [(2, None, 3)]
+    plan = left._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join ") == 1
+
+
 def test_passage_of_parts_known_from_others(spark):
     """Two lines that earlier texts have one by one, repeated together."""
     rng = random.Random(8)
