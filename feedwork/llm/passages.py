@@ -12,6 +12,11 @@ those that hold it whole. So runs of as many words as a passage needs are looked
 up too, and the first document that has such a run is a source as well; the
 words of the run are further matches to chain. Equal runs have equal seeds, so
 only runs whose seeds other documents have too are looked up.
+
+A changed passage may have no such run. So where two seeds near each other lie in
+no passage yet, the words around them are compared with those of every earlier
+document that has both, and one with the most equal words is a source. The time
+for this grows with the square of the documents that share such a pair.
 """
 
 from __future__ import annotations
@@ -40,6 +45,8 @@ STEP = 8
 # How far beyond a chain's ends its passage is looked for.
 MARGIN = 200
 MISMATCH = -3
+# Seeds that lie fewer words apart are looked up together.
+NEAR = 40
 WORD = re.compile("[^\\x20\\x09-\\x0D]+")
 
 
@@ -256,13 +263,87 @@ def all_matches(own: np.ndarray, other: np.ndarray, whole: np.ndarray, length: i
     return np.append(own, places[~near]), np.append(other, source_places[~near])
 
 
+def near_pairs(seeds: DataFrame) -> DataFrame:
+    """Any two seeds of a document that are near each other. A pair is open if
+    earlier documents have both seeds and no passage is found yet for one."""
+    after = Window.partitionBy("doc_id").orderBy("place").rangeBetween(1, NEAR - 1)
+    pairs = seeds.withColumn("next", F.collect_list(F.struct("seed", "place", "later", "found")).over(after))
+    return pairs.withColumn("next", F.explode("next")).select("doc_id", "seed", F.col("next.seed").alias("next_seed"), F.array("place", "next.place").alias("places"),
+                        F.expr("later and next.later and not (found and next.found)").alias("open"))
+
+
+def words_from(words: pa.Array, at: np.ndarray, steps: np.ndarray) -> np.ndarray:
+    """For each row the words at the given steps from its place; -1 outside."""
+    offsets, data = words.buffers()[1:]
+    ends = np.frombuffer(offsets, np.int32)[words.offset : words.offset + len(words) + 1] // 2
+    place = at[:, None] + steps
+    inside = (place >= 0) & (place < np.diff(ends)[:, None])
+    return np.where(inside, np.frombuffer(data, np.uint16)[np.where(inside, ends[:-1, None] + place, 0)].astype(np.int32), -1)
+
+
+def reaches(own: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``reach`` for many rows at a time."""
+    total = np.cumsum(np.where((own == other) & (own >= 0), 1, MISMATCH), axis=1, dtype=np.int32)
+    best = np.argmax(total, axis=1)
+    most = total[np.arange(len(total)), best]
+    length = np.where(most > 0, best + 1, 0)
+    return length, np.where(most > 0, (most - MISMATCH * length) // (1 - MISMATCH), 0)
+
+
+def equal_around(own: pa.Array, other: pa.Array, a: np.ndarray, b: np.ndarray, least_words: int) -> np.ndarray:
+    """The equal words of the passage around two seeds, whose places on both
+    sides are the columns of ``a`` and ``b``; 0 where it is too short or not alike."""
+    steps = np.arange(least_words)
+    back, more = reaches(words_from(own, a[:, 0], -1 - steps), words_from(other, b[:, 0], -1 - steps))
+    on, last = reaches(words_from(own, a[:, 1], steps), words_from(other, b[:, 1], steps))
+    gaps = np.stack([a[:, 1] - a[:, 0], b[:, 1] - b[:, 0]])
+    steps, least = np.arange(NEAR), gaps.min(axis=0)
+    same = (words_from(own, a[:, 0], steps) == words_from(other, b[:, 0], steps)) & (steps < least[:, None])
+    ends = (words_from(own, a[:, 1], -1 - steps) == words_from(other, b[:, 1], -1 - steps)) & (steps < least[:, None])
+    run = lambda x: np.logical_and.accumulate(x, axis=1).sum(axis=1)
+    between = np.where(gaps[0] == gaps[1], same.sum(axis=1), np.minimum(least, run(same) + run(ends)))
+    equal, length = more + between + last, back + gaps + on
+    alike = (length[0] >= least_words) & (equal >= LEAST_ALIKE * length.max(axis=0)) & (gaps.max(axis=0) - between <= (1 - LEAST_ALIKE) * LEAST_WORDS)
+    return np.where(alike, equal, 0)
+
+
+def best_sources(group: pa.RecordBatch, least_words: int) -> list[tuple]:
+    """For each open pair of seeds, of all earlier documents that have both, one
+    with the most equal words around them: its id and places.
+
+    Words at the same distance from the seeds are counted first. Only where they
+    can be enough for a passage are both sides aligned, the most equal ones first.
+    """
+    ids, words, tries = np.asarray(group["doc_id"]), group["words"], 64
+    places = np.asarray(group["places"].flatten(), np.int64).reshape(-1, 2)
+    at = places - np.asarray(group["skipped"])[:, None]
+    steps, gaps = np.arange(least_words), places[:, 1] - places[:, 0]
+    around = np.concatenate([words_from(words, at[:, 0], -1 - steps), words_from(words, at[:, 1], steps)], axis=1)
+    found = []
+    for i in np.flatnonzero(np.asarray(group["open"].to_numpy(zero_copy_only=False), bool)).tolist():
+        n = int(np.searchsorted(ids, ids[i]))
+        equal = (around[:n] == np.where(around[i] < 0, -2, around[i])).sum(axis=1) + np.minimum(gaps[:n], gaps[i])
+        likely = np.flatnonzero(equal >= LEAST_ALIKE * least_words)
+        likely = likely[np.argsort(-equal[likely], kind="stable")]
+        for k in range(0, len(likely), tries):
+            others = likely[k : k + tries]
+            own = np.full(len(others), i)
+            alike = equal_around(words.take(pa.array(own)), words.take(pa.array(others)), at[own], at[others], least_words)
+            if alike.any():
+                j = others[np.argmax(alike)]
+                found.append((int(ids[i]), int(ids[j]), places[i].tolist(), places[j].tolist()))
+                break
+    return found
+
+
 def shared_passages(spark: SparkSession, documents: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     """Passages of at least ``least_words`` words that an earlier document
     (one with a smaller doc_id) has too, at least four fifths of them equal.
 
     Passages that are equal word for word are all found. Changed ones are found
     by runs of six equal words, so one whose changes leave few such runs, such
-    as every sixth word, may be missed.
+    as every sixth word, may be missed. So may one with words put in or left
+    out at several places close together, if others come first for its seeds.
 
     Returns doc_id, start and end (places of words, the end exclusive),
     source_id, source_start, source_end and equal_words. Words are cut at
@@ -314,21 +395,44 @@ def shared_passages(spark: SparkSession, documents: DataFrame, least_words: int
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)], names)
 
-    def with_words(chained: DataFrame, id: str, places: str, prefix: str) -> DataFrame:
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in whole_groups(batches, ["seed", "next_seed"]):
+            rows = best_sources(group.combine_chunks().to_batches()[0], least_words)
+            if rows:
+                columns = [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.list_(pa.int32()), pa.list_(pa.int32())))]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "source_id", "places", "source_places"])
+
+    def more_sources(matches: DataFrame, found: DataFrame) -> DataFrame:
+        """Two seeds each where no passage is found yet, and their places in the
+        earlier document that has the most equal words around both."""
+        spans = found.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+        inside = F.exists("spans", lambda s: (s["start"] <= F.col("place")) & (F.col("place") < s["end"]))
+        seeds = scratch.save(matches.join(spans, "doc_id", "left").select(
+            "doc_id", "place", F.xxhash64("source_id", "source_place").alias("seed"), F.expr("doc_id <> source_id").alias("later"), F.coalesce(inside, F.lit(False)).alias("found")))
+        wanted = scratch.save(near_pairs(seeds.filter("later")).filter("open").select("seed", "next_seed").distinct())
+        held = near_pairs(seeds.join(wanted.select(F.explode(F.array("seed", "next_seed")).alias("seed")), "seed", "left_semi")).join(wanted, ["seed", "next_seed"], "left_semi")
+        held = with_words(held, "doc_id", "places", "", least_words).repartition("seed", "next_seed").sortWithinPartitions("seed", "next_seed", "doc_id")
+        return scratch.save(held.mapInArrow(pick, "doc_id long, source_id long, places array<int>, source_places array<int>"))
+
+    def with_words(chained: DataFrame, id: str, places: str, prefix: str, margin: int = MARGIN) -> DataFrame:
         """Adds the words around each chain, of two bytes each."""
-        first = F.greatest(F.get(places, F.lit(0)) - MARGIN, F.lit(0))
-        length = F.element_at(places, -1) + 2 * MARGIN - first
+        first = F.greatest(F.get(places, F.lit(0)) - margin, F.lit(0))
+        length = F.element_at(places, -1) + 2 * margin - first
         return chained.join(words, F.col(id) == F.col("word_id")).select(
             *chained.columns, first.alias(f"{prefix}skipped"), F.substring("all_words", 2 * first + 1, 2 * length).alias(f"{prefix}words"))
 
+    def passages_along(chained: DataFrame) -> DataFrame:
+        both = with_words(with_words(chained, "doc_id", "places", ""), "source_id", "source_places", "source_")
+        return both.mapInArrow(compare, "doc_id long, start long, end long, source_id long, source_start long, source_end long, equal_words long")
+
     words = texts.mapInArrow(shorten, "word_id long, all_words binary")
     matches = seed_matches(scratch, texts)
     every = matches.filter("doc_id <> source_id").withColumn("whole", F.lit(False)).unionByName(
         run_matches(texts, matches, least_words).withColumn("whole", F.lit(True)))
     chained = scratch.save(every.repartition("doc_id").sortWithinPartitions("doc_id", "source_id", "place").mapInArrow(
         chain, "doc_id long, source_id long, places array<int>, source_places array<int>"))
-    both = with_words(with_words(chained, "doc_id", "places", ""), "source_id", "source_places", "source_")
-    found = both.mapInArrow(compare, "doc_id long, start long, end long, source_id long, source_start long, source_end long, equal_words long")
+    found = scratch.save(passages_along(chained))
+    found = found.unionByName(passages_along(more_sources(matches, found)))
     # A passage may be found both ways: leave out what lies inside another one from the same source.
     before = Window.partitionBy("doc_id", "source_id").orderBy("start", F.desc("end"), "source_start").rowsBetween(Window.unboundedPreceding, -1)
     return found.withColumn("reached", F.max("end").over(before)).filter("reached is null or end > reached").drop("reached")

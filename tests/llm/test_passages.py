@@ -67,6 +67,24 @@ def test_passage_of_parts_known_from_others(spark):
     assert [tuple(r) for r in found] == [(4, 25, 85, 3, 15, 75, 60)]
 
 
+def test_changed_passage_whose_parts_come_first_elsewhere(spark):
+    """A changed passage is found in the one text that has it whole, though each of
+    its parts comes first in others, and though many texts share one of them."""
+    rng = random.Random(10)
+    fresh = lambda n: [f"{rng.choice('bcdfgk')}{rng.randrange(10**6)}" for _ in range(n)]
+    parts = [fresh(22) for _ in range(4)]
+    whole = sum(parts, [])
+    changed, shorter = list(whole), list(whole)
+    changed[33], changed[60], shorter[40:42] = "other", "another", []
+    texts = [[*fresh(30), *part, *fresh(30)] for part in parts] + [[*fresh(9), *parts[1], *fresh(60)] for _ in range(50)]
+    texts += [[*fresh(25), *whole, *fresh(40)], [*fresh(12), *changed, *fresh(20)], [*fresh(70), *parts[1], *fresh(5)], [*fresh(31), *shorter[:70], *fresh(8)]]
+    documents = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(texts)], "doc_id long, text string")
+    found = passages.shared_passages(spark, documents).collect()
+    assert {r["doc_id"] for r in found} == {55, 57}
+    assert [(r["source_id"], r["start"], r["end"], r["source_start"], r["equal_words"]) for r in found if r["doc_id"] == 55] == [(54, 12, 100, 25, 86)]
+    assert (31, 101) in {(r["start"], r["end"]) for r in found if r["doc_id"] == 57}
+
+
 def test_every_repeated_run_is_found(spark):
     """All runs of 50 words that an earlier text has, by brute force, lie in a
     reported passage, and reported passages are alike."""
